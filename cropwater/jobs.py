@@ -274,3 +274,85 @@ def cropland_report(spark: SparkSession, root: str) -> DataFrame:
 def feature_productivity_report(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return _report(inp, zone_cells=inp.feature_cells, zone_key="feature_id")
+
+
+# --- stores, incremental jobs and exports ---------------------------------------
+
+def upsert_season_rasters(spark: SparkSession, root: str) -> DataFrame:
+    """Merge seasonal deliveries year of load by year of load into a clean store."""
+    from cropwater.plans.upsert import upsert_season_batches
+    inp = Inputs(spark, root)
+    return upsert_season_batches(spark, inp.tables.season_rasters, inp.tables.grids, inp.catalog,
+                                 work_path(spark, "upsert_season_rasters"))
+
+
+def upsert_daily_rasters(spark: SparkSession, root: str) -> DataFrame:
+    """Merge daily deliveries month of load by month of load into a clean store."""
+    from cropwater.plans.upsert import upsert_daily_batches
+    inp = Inputs(spark, root)
+    return upsert_daily_batches(spark, inp.tables.daily_rasters, inp.tables.grids,
+                                work_path(spark, "upsert_daily_rasters"))
+
+
+def refresh_seasonal_cube(spark: SparkSession, root: str, cut: str = "2016-01-01T00:00:00Z") -> DataFrame:
+    """Build the cube from deliveries before ``cut`` and bring it current with the later ones."""
+    from cropwater.functions.calendar import utc_timestamp
+    from cropwater.plans.refresh import CubeStore
+    from cropwater.plans.refresh import refresh_seasonal_cube as refresh
+    inp = Inputs(spark, root)
+    store = CubeStore(spark, work_path(spark, "refresh_seasonal_cube"), inp.tables.grids, inp.catalog,
+                      inp.windows, inp.pairs)
+    return refresh(spark, store, inp.tables.season_rasters, inp.tables.daily_rasters, utc_timestamp(cut))
+
+
+def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Run every valid current request once; reports go below the shared folder."""
+    from cropwater.plans.requests import run_report_requests as run
+    state = work_path(spark, "run_report_requests")
+    return run(spark, Inputs(spark, root), state, output_root=f"{state}/outputs")
+
+
+def export_tiles(spark: SparkSession, root: str, tile: int = 256) -> DataFrame:
+    """Trend maps as dense 256 x 256 tiles, written per AOI."""
+    from cropwater.plans.export import trend_tiles
+    inp = Inputs(spark, root)
+    extent = zones.raster_extent(inp.zone_cells, inp.tables.grids)
+    tiles = trend_tiles(_trend_map(inp), extent, tile)
+    out = work_path(spark, "export_tiles")
+    write_parquet(tiles, out, ["aoi_id"])
+    return spark.read.parquet(out).select("aoi_id", "variable", "band", "x0", "y0", "width", "height", "values")
+
+
+def resample_trend_map(spark: SparkSession, root: str) -> DataFrame:
+    """Trend maps re-evaluated at each AOI's adaptive export resolution."""
+    from cropwater.plans.export import resample_trend_map as resample
+    inp = Inputs(spark, root)
+    extent = zones.raster_extent(inp.zone_cells, inp.tables.grids)
+    scale = zones.adaptive_scale(zones.zone_area(inp.features), inp.features, inp.tables.grids)
+    return resample(_trend_map(inp), extent, scale, inp.tables.grids)
+
+
+# --- streaming ----------------------------------------------------------------
+
+def stream_season_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from cropwater.streaming.ingest import stream_season_ingest as run
+    inp = Inputs(spark, root)
+    return run(spark, root, inp.tables.grids, inp.catalog, work_path(spark, "stream_season_ingest"))
+
+
+def stream_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from cropwater.streaming.ingest import stream_daily_ingest as run
+    inp = Inputs(spark, root)
+    return run(spark, root, inp.tables.grids, work_path(spark, "stream_daily_ingest"))
+
+
+def stream_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    from cropwater.streaming.totals import stream_season_totals as run
+    inp = Inputs(spark, root)
+    return run(spark, root, inp.tables.grids, inp.windows, inp.pairs, work_path(spark, "stream_season_totals"))
+
+
+def stream_productivity_report(spark: SparkSession, root: str) -> DataFrame:
+    from cropwater.streaming.report import stream_productivity_report as run
+    inp = Inputs(spark, root)
+    return run(spark, root, inp, work_path(spark, "stream_productivity_report"))

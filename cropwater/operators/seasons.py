@@ -102,6 +102,29 @@ def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataF
     return totals.unionByName(empty)
 
 
+def located_windows(windows: DataFrame, grid_pairs: DataFrame) -> DataFrame:
+    """Windows with known dates and the coarse cell of their fine cell."""
+    known = windows.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    return coarse_cell(known.select(*WINDOW_KEY, "start_date", "end_date"), grid_pairs)
+
+
+def windows_touched(windows: DataFrame, grid_pairs: DataFrame, days: DataFrame) -> DataFrame:
+    """Window keys whose open interval contains one of the given coarse cell-days.
+
+    ``days`` carries ``grid_id, x, y, day`` of a coarse grid.  Windows are
+    keyed by each calendar year they touch (at most two), so the join is an
+    equi-join on (coarse cell, year) with a range filter, never a scan of a
+    cell's whole history.
+    """
+    d = (days.select(F.col("grid_id").alias("l1_grid_id"), F.col("x").alias("x1"), F.col("y").alias("y1"), "day")
+         .distinct().withColumn("bucket", F.year("day")))
+    w = located_windows(windows, grid_pairs).withColumn(
+        "bucket", F.explode(F.sequence(F.year("start_date"), F.greatest(F.year("end_date"), F.year("start_date")))))
+    return (w.join(d, ["l1_grid_id", "x1", "y1", "bucket"])
+            .where((F.col("day") > F.col("start_date")) & (F.col("day") < F.col("end_date")))
+            .select(*WINDOW_KEY).distinct())
+
+
 def season_calendar(images: DataFrame) -> DataFrame:
     """Seasons each fine grid is analysed for: every year of its WP images x {1, 2}."""
     span = (images.where(F.col("variable") == "WP")

@@ -73,6 +73,29 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
      .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
 
 
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, affected: DataFrame, keys: Sequence[str],
+                 part_col: str, schema: T.StructType) -> None:
+    """Replace every stored row whose key is in ``affected`` by ``rows``.
+
+    ``rows`` holds the recomputed rows of the affected keys (keys missing
+    from ``rows`` are deleted).  Only partitions holding affected keys are
+    rewritten, through a staging folder.
+    """
+    parts = [r[0] for r in affected.select(part_col).distinct().collect()]
+    if not parts:
+        return
+    stored = read_parquet_or_none(spark, path, schema)
+    merged = rows.select(*schema.fieldNames())
+    if stored is not None:
+        kept = (stored.where(F.col(part_col).isin(parts))
+                .join(affected.select(*keys).distinct(), list(keys), "left_anti"))
+        merged = kept.select(*schema.fieldNames()).unionByName(merged)
+    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy(part_col).parquet(staging)
+    (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+
+
 LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
                            T.StructField("applied_at", T.TimestampType())])
 
