@@ -20,7 +20,7 @@ from cropwater.operators.landcover import landcover_mask as landcover_mask_op
 from cropwater.operators.report import productivity_report as report_op
 from cropwater.session import work_path
 from cropwater.sources.ingest import clean_land_cover, wp_year_range
-from cropwater.sources.store import write_parquet
+from cropwater.sources.store import write_and_read, write_parquet
 
 CROPLAND = (41, 42)
 
@@ -28,10 +28,9 @@ CROPLAND = (41, 42)
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by=None,
                     quarantine: DataFrame | None = None) -> DataFrame:
     out = work_path(spark, name)
-    write_parquet(df, f"{out}/clean", partition_by)
     if quarantine is not None:
         write_parquet(quarantine, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    return write_and_read(spark, df, f"{out}/clean", partition_by)
 
 
 # --- ingest -------------------------------------------------------------------
@@ -245,22 +244,21 @@ def zonal_series_yearly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report(inp: Inputs, classes=None, years_only: bool = False, zone_cells: DataFrame | None = None,
-            zone_key: str = "aoi_id") -> DataFrame:
+            zone_key: str = "aoi_id", ordered: bool = True) -> DataFrame:
     cells = inp.zone_cells if zone_cells is None else zone_cells
     cube = inp.cube(classes)
     from cropwater.operators.cube import yearly_cube as yearly_op
     seasonal = zonal.zonal_series(cube, cells, zone_key)
     yearly = zonal.zonal_series_yearly(yearly_op(cube, inp.year_range), cells, zone_key)
-    return report_op(seasonal, yearly, zone_key, years_only)
+    return report_op(seasonal, yearly, zone_key, years_only, ordered)
 
 
 def productivity_report(spark: SparkSession, root: str) -> DataFrame:
     """The report for every AOI, written per AOI and returned ordered."""
-    rep = _report(Inputs(spark, root))
+    rep = _report(Inputs(spark, root), ordered=False)
     out = work_path(spark, "productivity_report")
-    rep.repartition("aoi_id").sortWithinPartitions("aoi_id", "year", "season") \
-        .write.mode("overwrite").partitionBy("aoi_id").parquet(out)
-    return spark.read.parquet(out).select(rep.columns).orderBy("aoi_id", "year", "season")
+    ordered = rep.repartition("aoi_id").sortWithinPartitions("aoi_id", "year", "season")
+    return write_and_read(spark, ordered, out, ["aoi_id"]).orderBy("aoi_id", "year", "season")
 
 
 def yearly_report(spark: SparkSession, root: str) -> DataFrame:
@@ -286,12 +284,17 @@ def upsert_season_rasters(spark: SparkSession, root: str) -> DataFrame:
                                  work_path(spark, "upsert_season_rasters"))
 
 
-def upsert_daily_rasters(spark: SparkSession, root: str) -> DataFrame:
-    """Merge daily deliveries month of load by month of load into a clean store."""
+def upsert_daily_rasters(spark: SparkSession, root: str, batches_per_commit: int = 12) -> DataFrame:
+    """Merge daily deliveries month of load by month of load into a clean store.
+
+    Starting from an empty store the whole history is a backlog of monthly
+    batches; up to a year of them are merged per table rewrite (the result
+    is the same as one at a time, each month is still logged).
+    """
     from cropwater.plans.upsert import upsert_daily_batches
     inp = Inputs(spark, root)
     return upsert_daily_batches(spark, inp.tables.daily_rasters, inp.tables.grids,
-                                work_path(spark, "upsert_daily_rasters"))
+                                work_path(spark, "upsert_daily_rasters"), batches_per_commit)
 
 
 def refresh_seasonal_cube(spark: SparkSession, root: str, cut: str = "2016-01-01T00:00:00Z") -> DataFrame:
@@ -302,7 +305,8 @@ def refresh_seasonal_cube(spark: SparkSession, root: str, cut: str = "2016-01-01
     inp = Inputs(spark, root)
     store = CubeStore(spark, work_path(spark, "refresh_seasonal_cube"), inp.tables.grids, inp.catalog,
                       inp.windows, inp.pairs)
-    return refresh(spark, store, inp.tables.season_rasters, inp.tables.daily_rasters, utc_timestamp(cut))
+    cube = refresh(spark, store, inp.tables.season_rasters, inp.tables.daily_rasters, utc_timestamp(cut))
+    return cube.select("grid_id", "x", "y", "year", "season", "agbp", "wp", "et", "p", "et0", "area_m2")
 
 
 def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -319,8 +323,8 @@ def export_tiles(spark: SparkSession, root: str, tile: int = 256) -> DataFrame:
     extent = zones.raster_extent(inp.zone_cells, inp.tables.grids)
     tiles = trend_tiles(_trend_map(inp), extent, tile)
     out = work_path(spark, "export_tiles")
-    write_parquet(tiles, out, ["aoi_id"])
-    return spark.read.parquet(out).select("aoi_id", "variable", "band", "x0", "y0", "width", "height", "values")
+    return write_and_read(spark, tiles.select("aoi_id", "variable", "band", "x0", "y0", "width", "height", "values"),
+                          out, ["aoi_id"])
 
 
 def resample_trend_map(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cropwater.inputs import Inputs
 from cropwater.operators import trend, zonal, zones
 from cropwater.operators.cube import yearly_cube
 from cropwater.operators.report import productivity_report
-from cropwater.sources.store import write_parquet
+from cropwater.sources.store import write_and_read
 
 
 def summarize(tmap: DataFrame, hist: DataFrame, regression: DataFrame) -> DataFrame:
@@ -40,21 +40,18 @@ def summarize(tmap: DataFrame, hist: DataFrame, regression: DataFrame) -> DataFr
 def trend_summary(spark: SparkSession, inp: Inputs, out: str) -> DataFrame:
     """Write trend maps, histograms, regressions and the report per AOI; return the summary."""
     cells = inp.zone_cells
-    write_parquet(trend.trend_map(inp.trends(), cells), f"{out}/trend_map", ["aoi_id"])
-    tmap = spark.read.parquet(f"{out}/trend_map")
+    tmap = write_and_read(spark, trend.trend_map(inp.trends(), cells), f"{out}/trend_map", ["aoi_id"])
 
     areas = zones.zone_pixel_area(cells, inp.tables.grids)
-    write_parquet(trend.trend_histogram(tmap, areas), f"{out}/histogram", ["aoi_id"])
-    hist = spark.read.parquet(f"{out}/histogram")
+    hist = write_and_read(spark, trend.trend_histogram(tmap, areas), f"{out}/histogram", ["aoi_id"])
 
     cube = inp.cube()
     yearly = yearly_cube(cube, inp.year_range)
     yearly_stats = zonal.zonal_series_yearly(yearly, cells)
-    report = productivity_report(zonal.zonal_series(cube, cells), yearly_stats)
-    write_parquet(report, f"{out}/report", ["aoi_id"])
-    stats = spark.read.parquet(f"{out}/report").select(
+    report = productivity_report(zonal.zonal_series(cube, cells), yearly_stats, ordered=False)
+    ordered = report.repartition("aoi_id").sortWithinPartitions("aoi_id", "year", "season")
+    stats = write_and_read(spark, ordered, f"{out}/report", ["aoi_id"]).select(
         "aoi_id", "year", F.col("agbp_kg_ha").alias("agbp_mean"), F.col("et_mm").alias("et_mean"),
         F.col("wp_kg_m3").alias("wp_mean"), "season").where(F.col("season") == 0)
-    write_parquet(trend.series_regression(stats), f"{out}/regression", ["aoi_id"])
-    regression = spark.read.parquet(f"{out}/regression")
+    regression = write_and_read(spark, trend.series_regression(stats), f"{out}/regression", ["aoi_id"])
     return summarize(tmap, hist, regression)

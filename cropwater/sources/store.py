@@ -30,6 +30,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
+def write_and_read(spark: SparkSession, df: DataFrame, path: str,
+                   partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write ``df`` and read it back with its own schema.
+
+    Reading with the written schema keeps partition columns at their
+    declared types (inference would turn a bigint key into an int).
+    """
+    write_parquet(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None
                          ) -> DataFrame | None:
     """Read a committed Parquet folder, or None when nothing has been written yet."""
@@ -51,15 +62,17 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_a
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], part_col: str,
-                 order_col: str = "loaded_at") -> None:
+                 order_col: str = "loaded_at", parts: Sequence | None = None) -> None:
     """Merge ``batch`` into the store at ``path``; later ``order_col`` wins per key.
 
     Only partitions (values of ``part_col``) present in the batch are read
-    and rewritten.  The merged partitions are staged to a fresh folder first,
-    because Spark cannot overwrite a path it is reading from.
+    and rewritten; pass ``parts`` when the caller already knows them.  The
+    merged partitions are staged to a fresh folder first, because Spark
+    cannot overwrite a path it is reading from.
     """
     batch = latest_by_key(batch, keys, order_col)
-    parts = [r[0] for r in batch.select(part_col).distinct().collect()]
+    if parts is None:
+        parts = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not parts:
         return
     stored = read_parquet_or_none(spark, path, batch.schema)
@@ -107,6 +120,8 @@ def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
     return {r[0] for r in log.select("batch").distinct().collect()}
 
 
-def record_batch(spark: SparkSession, log_path: str, batch_id: str) -> None:
-    row = spark.createDataFrame([(batch_id,)], "batch string").withColumn("applied_at", F.current_timestamp())
-    row.coalesce(1).write.mode("append").parquet(log_path)
+def record_batch(spark: SparkSession, log_path: str, batch_id: str | Sequence[str]) -> None:
+    """Append one or several applied batch ids to the log in one commit."""
+    ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
+    rows = spark.createDataFrame([(b,) for b in ids], "batch string").withColumn("applied_at", F.current_timestamp())
+    rows.coalesce(1).write.mode("append").parquet(log_path)
