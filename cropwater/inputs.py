@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropwater.operators.cube import seasonal_cube, yearly_cube
 from cropwater.operators.grid import grid_pairs
 from cropwater.operators.landcover import landcover_mask
-from cropwater.operators.seasons import season_totals, season_windows
+from cropwater.operators.seasons import COARSE_SERIES, season_totals, season_windows
 from cropwater.operators.trend import pixel_trend
 from cropwater.operators.zones import rasterize_features, rasterize_zones
 from cropwater.sources.ingest import (clean_aoi_shapes, clean_daily_rasters, clean_phenology,
@@ -51,7 +51,7 @@ class Inputs:
     def daily_latest(self) -> DataFrame:
         """Latest raw value per coarse cell, variable and day (validated rows only)."""
         good, _ = validate_daily(self.tables.daily_rasters, self.tables.grids)
-        return latest_daily_rows(good)
+        return latest_daily_rows(good.repartition(*COARSE_SERIES))
 
     @cached_property
     def phenology(self) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,10 @@ from cropwater.operators.grid import coarse_cell
 
 WINDOW_KEY = ["grid_id", "x", "y", "year", "season"]
 TOTAL_VARIABLES = ("P", "ET0")
+# One coarse cell's daily series of one variable: the unit the running sums
+# are computed over.  Partitioning the daily rows by it before deduplicating
+# lets the deduplication and the running-sum window share one exchange.
+COARSE_SERIES = ["grid_id", "variable", "x", "y"]
 
 
 def season_windows(phenology_clean: DataFrame) -> DataFrame:
@@ -80,7 +84,8 @@ def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataF
 
     running = Window.partitionBy("g", "variable", "cx", "cy").orderBy("day", "kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefixed = (markers.unionByName(days)
+    series = ["g", "variable", "cx", "cy"]
+    prefixed = (markers.repartition(*series).unionByName(days)
                 .select("kind", "sign", "variable", *WINDOW_KEY,
                         F.sum("s").over(running).alias("S"),
                         F.sum("c").over(running).alias("C"),
