@@ -1,10 +1,11 @@
 """Zonal statistics of the seasonal and yearly cubes over AOI cells.
 
-All statistics of a period are computed in one aggregation (mean, sum and
-95th percentile together), each over the cells where its own measure is
-valid.  Exact percentiles use Spark's ``percentile`` (linear interpolation,
-as numpy's default); ``approx=True`` switches to ``percentile_approx`` with
-a rank error far below 1%, for zones too large to buffer their values.
+Sums and means of a period come from one aggregation, each over the cells
+where its own measure is valid.  Exact 95th percentiles (linear
+interpolation) come from :func:`cropwater.functions.quantile.exact_quantiles`,
+which never gathers a whole zone in one task, so one very large AOI does
+not have to fit in an executor; ``approx=True`` uses ``percentile_approx``
+alone (one pass, rank error far below 1%).
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropwater.functions.quantile import exact_quantiles
+
 P95 = 0.95
 # percentile_approx accuracy: relative rank error is 1 / accuracy.
 APPROX_ACCURACY = 10_000
@@ -26,11 +29,20 @@ def _p95(c: str, approx: bool) -> Column:
     return F.percentile(F.col(c), F.lit(P95))
 
 
-def _stats(approx: bool) -> list[Column]:
-    return [F.sum("area_m2").alias("area_m2_sum"),
-            F.avg("agbp").alias("agbp_mean"), _p95("agbp", approx).alias("agbp_p95"),
-            F.avg("wp").alias("wp_mean"), _p95("wp", approx).alias("wp_p95"),
-            F.avg("et").alias("et_mean"), F.avg("p").alias("p_mean"), F.avg("et0").alias("et0_mean")]
+def _means() -> list[Column]:
+    return [F.sum("area_m2").alias("area_m2_sum"), F.avg("agbp").alias("agbp_mean"),
+            F.avg("wp").alias("wp_mean"), F.avg("et").alias("et_mean"), F.avg("p").alias("p_mean"),
+            F.avg("et0").alias("et0_mean")]
+
+
+def _zone_stats(joined: DataFrame, keys: list[str], approx: bool) -> DataFrame:
+    if approx:
+        stats = joined.groupBy(*keys).agg(*_means(), _p95("agbp", True).alias("agbp_p95"),
+                                          _p95("wp", True).alias("wp_p95"))
+    else:
+        stats = (joined.groupBy(*keys).agg(*_means())
+                 .join(exact_quantiles(joined, keys, ["agbp", "wp"], P95), keys, "left"))
+    return stats.select(*keys, *ZONAL_COLUMNS)
 
 
 def zone_join(cube: DataFrame, zone_cells: DataFrame, zone_key: str) -> DataFrame:
@@ -41,12 +53,10 @@ def zone_join(cube: DataFrame, zone_cells: DataFrame, zone_key: str) -> DataFram
 def zonal_series(cube: DataFrame, zone_cells: DataFrame, zone_key: str = "aoi_id",
                  approx: bool = False) -> DataFrame:
     """Seasonal zone statistics, one row per (zone, year, season) with a cube row."""
-    return (zone_join(cube, zone_cells, zone_key)
-            .groupBy(zone_key, "year", "season").agg(*_stats(approx)))
+    return _zone_stats(zone_join(cube, zone_cells, zone_key), [zone_key, "year", "season"], approx)
 
 
 def zonal_series_yearly(yearly: DataFrame, zone_cells: DataFrame, zone_key: str = "aoi_id",
                         approx: bool = False) -> DataFrame:
     """Yearly zone statistics from the per-cell yearly cube."""
-    return (zone_join(yearly, zone_cells, zone_key)
-            .groupBy(zone_key, "year").agg(*_stats(approx)))
+    return _zone_stats(zone_join(yearly, zone_cells, zone_key), [zone_key, "year"], approx)

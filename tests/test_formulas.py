@@ -187,3 +187,21 @@ def test_series_regression_worked_example(spark):
     assert r["stderr"] == pytest.approx(1.892969, abs=1e-6)
     assert r["fit_before"] == pytest.approx(91.5)
     assert r["fit_after"] == pytest.approx(136.5)
+
+
+def test_exact_quantile_without_buffering_matches_numpy(spark):
+    from cropwater.functions.quantile import exact_quantiles
+    rng = np.random.default_rng(7)
+    groups = {
+        1: rng.normal(100, 30, 5000).round(1),          # many ties after rounding
+        2: np.full(3000, 4.25),                          # one value only
+        3: rng.exponential(2.0, 1200),
+        4: np.array([1.0, 2.0, 3.0, 4.0]),               # small group: min/max bounds
+    }
+    rows = [(g, float(v), float(v) * 2) for g, vals in groups.items() for v in vals]
+    rows += [(4, None, None)]
+    df = spark.createDataFrame(rows, "g int, a double, b double")
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], ["a", "b"], 0.95, accuracy=50).collect()}
+    for g, vals in groups.items():
+        assert got[g]["a_p95"] == pytest.approx(float(np.percentile(vals, 95)), rel=1e-12)
+        assert got[g]["b_p95"] == pytest.approx(float(np.percentile(vals * 2, 95)), rel=1e-12)
