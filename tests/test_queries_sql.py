@@ -72,3 +72,29 @@ def test_query_matches_sql(spark, small, odd, name):
         got = getattr(jobs, name)(spark, folder)
         bad = mismatches(got, expected, KEYS[name])
         assert not bad, f"{name} on {folder}: " + "; ".join(bad)
+
+
+def test_approx_p95_within_one_percent_of_rank(spark, small):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from cropwater.inputs import Inputs
+    from cropwater.operators.zonal import zone_join
+
+    inp = Inputs(spark, small)
+    joined = zone_join(inp.cube(), inp.zone_cells, "aoi_id")
+    values = {(r["aoi_id"], r["year"], r["season"]): r for r in joined.groupBy("aoi_id", "year", "season").agg(
+        F.sort_array(F.collect_list("agbp")).alias("agbp"), F.sort_array(F.collect_list("wp")).alias("wp")).collect()}
+    got = jobs.approx_zonal_p95(spark, small).collect()
+    assert len(got) == len(values)
+    for row in got:
+        key = (row["aoi_id"], row["year"], row["season"])
+        for m in ["agbp", "wp"]:
+            v = values[key][m]
+            if not v:
+                assert row[f"{m}_p95"] is None
+                continue
+            k = len(v)
+            a, b = max(1, math.floor(0.94 * k)), min(k, math.ceil(0.96 * k))
+            assert v[a - 1] <= row[f"{m}_p95"] <= v[b - 1]
