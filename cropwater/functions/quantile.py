@@ -43,21 +43,44 @@ def _rank_value(candidates: Column, below: Column, rank: Column) -> Column:
     return walk["found"]
 
 
+def bound_aggregates(measures: Sequence[str], q: float, accuracy: int = ACCURACY) -> list[Column]:
+    """First pass, as aggregate columns to add to any ``groupBy(keys).agg``.
+
+    Per measure ``m`` they give ``_k_m`` (non-NULL count) and ``_lo_m``,
+    ``_hi_m``, an interval holding the order statistics the quantile needs.
+    """
+    eps = MARGIN / accuracy
+    out = []
+    for m in measures:
+        v = F.col(m).cast("double")
+        k = F.count(v)
+        ab = F.percentile_approx(v, [max(q - eps, 0.0), min(q + eps, 1.0)], accuracy)
+        out += [k.alias(f"_k_{m}"),
+                F.when(k <= accuracy, F.min(v)).otherwise(ab[0]).alias(f"_lo_{m}"),
+                F.when(k <= accuracy, F.max(v)).otherwise(ab[1]).alias(f"_hi_{m}")]
+    return out
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], measures: Sequence[str], q: float,
-                    accuracy: int = ACCURACY, suffix: str = "_p95") -> DataFrame:
-    """One row per group of ``keys`` with the exact ``q`` quantile of each measure (NULL if none)."""
+                    accuracy: int = ACCURACY, suffix: str = "_p95",
+                    bounds: DataFrame | None = None) -> DataFrame:
+    """One row per group of ``keys`` with the exact ``q`` quantile of each measure (NULL if none).
+
+    ``bounds`` may carry the :func:`bound_aggregates` columns per group when
+    the caller already aggregates ``df`` by ``keys``; otherwise they are
+    computed here.
+    """
     keys = list(keys)
-    eps = MARGIN / accuracy
+    if bounds is None:
+        bounds = df.groupBy(*keys).agg(*bound_aggregates(measures, q, accuracy))
     long = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]))
         .alias("_m")).select(*keys, "_m.measure", "_m.v").where(F.col("v").isNotNull())
     gk = keys + ["measure"]
-    bounds = (long.groupBy(*gk)
-              .agg(F.count("v").alias("k"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-                   F.percentile_approx("v", [max(q - eps, 0.0), min(q + eps, 1.0)], accuracy).alias("ab"))
-              .select(*gk, "k",
-                      F.when(F.col("k") <= accuracy, F.col("vmin")).otherwise(F.col("ab")[0]).alias("lo"),
-                      F.when(F.col("k") <= accuracy, F.col("vmax")).otherwise(F.col("ab")[1]).alias("hi")))
+    bounds = bounds.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"_k_{m}").alias("k"), F.col(f"_lo_{m}").alias("lo"),
+                 F.col(f"_hi_{m}").alias("hi")) for m in measures])).alias("_b")) \
+        .select(*keys, "_b.*").where(F.col("k") > 0)
     inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
     tallied = (long.join(bounds, gk)
                .groupBy(*gk, F.when(inside, F.col("v")).alias("cv"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropwater.functions.quantile import exact_quantiles
+from cropwater.functions.quantile import bound_aggregates, exact_quantiles
 
 P95 = 0.95
 # percentile_approx accuracy: relative rank error is 1 / accuracy.
@@ -40,8 +40,9 @@ def _zone_stats(joined: DataFrame, keys: list[str], approx: bool) -> DataFrame:
         stats = joined.groupBy(*keys).agg(*_means(), _p95("agbp", True).alias("agbp_p95"),
                                           _p95("wp", True).alias("wp_p95"))
     else:
-        stats = (joined.groupBy(*keys).agg(*_means())
-                 .join(exact_quantiles(joined, keys, ["agbp", "wp"], P95), keys, "left"))
+        measures = ["agbp", "wp"]
+        first = joined.groupBy(*keys).agg(*_means(), *bound_aggregates(measures, P95))
+        stats = first.join(exact_quantiles(joined, keys, measures, P95, bounds=first), keys, "left")
     return stats.select(*keys, *ZONAL_COLUMNS)
 
 
