@@ -21,6 +21,8 @@ from cropwater.operators.zones import rasterize_features, rasterize_zones
 from cropwater.sources.ingest import (clean_aoi_shapes, clean_daily_rasters, clean_phenology,
                                       clean_season_rasters, current_catalog, latest_daily_rows,
                                       validate_daily, wp_year_range)
+from cropwater.session import work_path
+from cropwater.sources.store import write_and_read
 from cropwater.sources.tables import Tables
 
 
@@ -29,6 +31,7 @@ class Inputs:
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
+        self._stored: dict = {}
 
     # --- cleaned tables ---------------------------------------------------
     @cached_property
@@ -94,6 +97,21 @@ class Inputs:
     def cube(self, classes: Sequence[int] | None = None) -> DataFrame:
         return seasonal_cube(self.season_clean, self.totals, self.tables.grids, self.mask(classes))
 
+    def stored_cube(self, classes: Sequence[int] | None = None) -> DataFrame:
+        """The seasonal cube written once below the shared folder and read back.
+
+        Report jobs read the cube in several aggregations (seasonal and
+        yearly statistics, each in two passes); storing it computes the
+        daily-to-season totals once, and a lost executor re-reads the
+        stored cube instead of recomputing its lineage.
+        """
+        key = tuple(classes) if classes is not None else None
+        if key not in self._stored:
+            name = "cube" if key is None else "cube-masked"
+            self._stored[key] = write_and_read(self.spark, self.cube(classes), work_path(self.spark, name),
+                                               ["year"])
+        return self._stored[key]
+
     def season_cube_only(self, classes: Sequence[int] | None = None) -> DataFrame:
         """Cube restricted to AGBP/WP-derived measures (no daily inputs needed)."""
         return seasonal_cube(self.season_clean, None, self.tables.grids, self.mask(classes))

@@ -16,6 +16,7 @@ from cropwater.inputs import Inputs
 from cropwater.operators import catalog as cat
 from cropwater.operators import grid, seasons, trend, zonal, zones
 from cropwater.operators.cube import derive_et as derive_et_op
+from cropwater.operators.cube import yearly_cube as yearly_cube_op
 from cropwater.operators.landcover import landcover_mask as landcover_mask_op
 from cropwater.operators.report import productivity_report as report_op
 from cropwater.session import work_path
@@ -230,26 +231,25 @@ def trend_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def zonal_series(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return zonal.zonal_series(inp.cube(), inp.zone_cells)
+    return zonal.zonal_series(inp.stored_cube(), inp.zone_cells)
 
 
 def approx_zonal_p95(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return zonal.zonal_series(inp.cube(), inp.zone_cells, approx=True)
+    return zonal.zonal_series(inp.stored_cube(), inp.zone_cells, approx=True)
 
 
 def zonal_series_yearly(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
-    return zonal.zonal_series_yearly(inp.yearly(), inp.zone_cells)
+    return zonal.zonal_series_yearly(yearly_cube_op(inp.stored_cube(), inp.year_range), inp.zone_cells)
 
 
 def _report(inp: Inputs, classes=None, years_only: bool = False, zone_cells: DataFrame | None = None,
             zone_key: str = "aoi_id", ordered: bool = True) -> DataFrame:
     cells = inp.zone_cells if zone_cells is None else zone_cells
-    cube = inp.cube(classes)
-    from cropwater.operators.cube import yearly_cube as yearly_op
+    cube = inp.stored_cube(classes)
     seasonal = zonal.zonal_series(cube, cells, zone_key)
-    yearly = zonal.zonal_series_yearly(yearly_op(cube, inp.year_range), cells, zone_key)
+    yearly = zonal.zonal_series_yearly(yearly_cube_op(cube, inp.year_range), cells, zone_key)
     return report_op(seasonal, yearly, zone_key, years_only, ordered)
 
 

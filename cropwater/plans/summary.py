@@ -45,7 +45,7 @@ def trend_summary(spark: SparkSession, inp: Inputs, out: str) -> DataFrame:
     areas = zones.zone_pixel_area(cells, inp.tables.grids)
     hist = write_and_read(spark, trend.trend_histogram(tmap, areas), f"{out}/histogram", ["aoi_id"])
 
-    cube = inp.cube()
+    cube = inp.stored_cube()
     yearly = yearly_cube(cube, inp.year_range)
     yearly_stats = zonal.zonal_series_yearly(yearly, cells)
     report = productivity_report(zonal.zonal_series(cube, cells), yearly_stats, ordered=False)
