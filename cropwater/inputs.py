@@ -109,7 +109,7 @@ class Inputs:
         if key not in self._stored:
             name = "cube" if key is None else "cube-masked"
             self._stored[key] = write_and_read(self.spark, self.cube(classes), work_path(self.spark, name),
-                                               ["year"])
+                                               ["year"], ["grid_id", "y", "x"])
         return self._stored[key]
 
     def season_cube_only(self, classes: Sequence[int] | None = None) -> DataFrame:

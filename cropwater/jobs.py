@@ -27,11 +27,11 @@ CROPLAND = (41, 42)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by=None,
-                    quarantine: DataFrame | None = None) -> DataFrame:
+                    quarantine: DataFrame | None = None, cluster_by=None) -> DataFrame:
     out = work_path(spark, name)
     if quarantine is not None:
         write_parquet(quarantine, f"{out}/quarantine")
-    return write_and_read(spark, df, f"{out}/clean", partition_by)
+    return write_and_read(spark, df, f"{out}/clean", partition_by, cluster_by)
 
 
 # --- ingest -------------------------------------------------------------------
@@ -40,7 +40,7 @@ def ingest_season_rasters(spark: SparkSession, root: str) -> DataFrame:
     """Clean seasonal AGBP/WP: latest delivery, nodata masked, physical units."""
     inp = Inputs(spark, root)
     clean, quarantine = inp.season
-    out = _write_and_read(spark, clean, "season_rasters", ["year"], quarantine)
+    out = _write_and_read(spark, clean, "season_rasters", ["year"], quarantine, ["grid_id", "variable", "y", "x"])
     return out.select("grid_id", "variable", "x", "y", "year", "season", "value", "loaded_at")
 
 
@@ -49,7 +49,7 @@ def ingest_daily_rasters(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     clean, quarantine = inp.daily
     staged = clean.withColumn("month", F.date_format("day", "yyyy-MM"))
-    out = _write_and_read(spark, staged, "daily_rasters", ["month"], quarantine)
+    out = _write_and_read(spark, staged, "daily_rasters", ["month"], quarantine, ["grid_id", "variable", "y", "x"])
     return out.select("grid_id", "variable", "x", "y", "day", "raw", "mm", "loaded_at")
 
 

@@ -30,13 +30,29 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     writer.parquet(path)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """Lay rows out so each write task covers a contiguous range of folders.
+
+    Range partitioning on the folder columns followed by finer keys lets a
+    large folder value spread over several tasks while each task writes to
+    only one or a few folders (about one file per task instead of one per
+    task and folder); sorting within tasks gives tight min/max statistics
+    on the cluster keys for later filter pushdown.
+    """
+    keys = [*partition_by, *cluster_by]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by: Sequence[str] | None = None) -> DataFrame:
+                   partition_by: Sequence[str] | None = None,
+                   cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` and read it back with its own schema.
 
     Reading with the written schema keeps partition columns at their
     declared types (inference would turn a bigint key into an int).
     """
+    if partition_by and cluster_by:
+        df = clustered(df, partition_by, cluster_by)
     write_parquet(df, path, partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
