@@ -34,11 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that store tables, logs or stream checkpoints put them below this
-    folder so that every executor (and a restarted driver) sees them.
+    folder so that every executor (and a restarted driver) sees them.  When
+    the session names no checkpoint folder, the SQL warehouse folder (the
+    cluster's shared table storage) is used instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
