@@ -2,7 +2,8 @@
 
 The seasonal cube is built with one aggregation over the union of the
 seasonal values (AGBP, WP) and the season totals (P, ET0) instead of a full
-outer join of two pivots: one exchange, and map-side partial aggregation.
+outer join of two pivots: one exchange, by cell, which the yearly roll-up
+and the per-cell trend fit downstream reuse.
 Each measure keeps its own NULLs, so a cell missing one input still reports
 the others.
 """
@@ -50,7 +51,11 @@ def seasonal_cube(season_clean: DataFrame, totals: DataFrame | None, grids: Data
     long = season_clean.select(*SEASON_CELL, "variable", "value")
     if totals is not None:
         long = long.unionByName(totals.select(*SEASON_CELL, "variable", F.col("total_mm").alias("value")))
-    long = apply_mask(long, mask)
+    # Hash-partition by cell once: the pivot below, the yearly roll-up and the
+    # per-cell trend fit all group by keys that contain the cell, so they reuse
+    # this exchange instead of shuffling again.  Rows per cell are bounded
+    # (deduplicated seasons x variables), so no cell can be a hot key.
+    long = apply_mask(long, mask).repartition(*CELL)
 
     def pick(var):
         return F.max(F.when(F.col("variable") == var, F.col("value")))
