@@ -54,6 +54,8 @@ def ingest_daily_rasters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_phenology(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct phenology rows with each code parsed into year, season and edge (s/e); codes that do
+    not parse are quarantined."""
     inp = Inputs(spark, root)
     clean, quarantine = inp.phenology
     out = _write_and_read(spark, clean, "phenology", None, quarantine)
@@ -61,12 +63,16 @@ def ingest_phenology(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_land_cover(spark: SparkSession, root: str) -> DataFrame:
+    """One land-cover class per cell and year; the no-data code 0 and NULL become NULL, other codes
+    are kept as delivered."""
     inp = Inputs(spark, root)
     out = _write_and_read(spark, clean_land_cover(inp.tables.land_cover), "land_cover")
     return out.select("grid_id", "x", "y", "year", "class")
 
 
 def ingest_aoi_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """AOI features with rings closed and names trimmed; features with too few distinct points or
+    coordinates off the globe are quarantined with a reason."""
     from cropwater.sources.ingest import clean_aoi_shapes
     inp = Inputs(spark, root)
     clean, quarantine = clean_aoi_shapes(inp.tables.aoi_shapes)
@@ -75,6 +81,8 @@ def ingest_aoi_shapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_image_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The current image per grid, variable and code (latest publication wins) with the AGBP
+    multiplier corrected to 1.0."""
     inp = Inputs(spark, root)
     out = _write_and_read(spark, inp.catalog, "image_catalog")
     return out.select("grid_id", "variable", "code", "image_id", "time_start", "year", "season", "multiplier",
@@ -84,18 +92,25 @@ def ingest_image_catalog(spark: SparkSession, root: str) -> DataFrame:
 # --- catalog ------------------------------------------------------------------
 
 def catalog_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """First and last image time and year of each collection per grid (republished images counted
+    once)."""
     return cat.catalog_time_range(Inputs(spark, root).tables.images)
 
 
 def list_units(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct units and stored multipliers per variable, to spot inconsistent catalog metadata."""
     return cat.list_units(Inputs(spark, root).tables.images)
 
 
 def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The growing seasons each fine grid is analysed for (every year of its WP images, seasons 1
+    and 2) with their phenology lookup codes."""
     return seasons.season_calendar(Inputs(spark, root).tables.images)
 
 
 def raster_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and defect counts (repeats, superseded deliveries, nodata, cells outside the grid, rows
+    without a catalog image) per raster table, grid and variable."""
     t = Inputs(spark, root).tables
     return cat.raster_coverage_check(t.season_rasters, t.daily_rasters, t.phenology, t.land_cover, t.images,
                                      t.grids)
@@ -104,10 +119,13 @@ def raster_coverage_check(spark: SparkSession, root: str) -> DataFrame:
 # --- grids, masks and zones ---------------------------------------------------
 
 def cell_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """Centre coordinates and spherical ground area of every cell of every grid."""
     return grid.cell_geometry(Inputs(spark, root).tables.grids)
 
 
 def align_grids(spark: SparkSession, root: str) -> DataFrame:
+    """The coarse (daily) cell containing each fine cell's centre, the link between seasonal and
+    daily rasters."""
     return grid.align_grids(Inputs(spark, root).tables.grids)
 
 
@@ -117,6 +135,8 @@ def landcover_mask(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rasterize_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of each AOI: cells whose centre lies inside one of its polygons (holes excluded),
+    each once."""
     return Inputs(spark, root).zone_cells
 
 
@@ -128,21 +148,26 @@ def filter_aoi_features(spark: SparkSession, root: str, key: str = "crop", value
 
 
 def zone_mask_grid(spark: SparkSession, root: str) -> DataFrame:
+    """A complete 0/1 AOI mask over every cell of the grids the AOI's features name."""
     inp = Inputs(spark, root)
     return zones.zone_mask_grid(inp.features, inp.tables.grids, inp.zone_cells)
 
 
 def zone_pixel_area(spark: SparkSession, root: str) -> DataFrame:
+    """Cell count and mean and total cell area (ha) of each AOI, used to turn cell counts into
+    hectares."""
     inp = Inputs(spark, root)
     return zones.zone_pixel_area(inp.zone_cells, inp.tables.grids)
 
 
 def raster_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Bounding box in degrees (outer cell edges) of the cells each AOI covers, per grid."""
     inp = Inputs(spark, root)
     return zones.raster_extent(inp.zone_cells, inp.tables.grids).drop("xmin", "xmax", "ymin", "ymax")
 
 
 def zone_area(spark: SparkSession, root: str) -> DataFrame:
+    """Geometric area of each AOI as the union of its polygons on a sphere, and its feature count."""
     inp = Inputs(spark, root)
     counts = inp.tables.aoi_shapes.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n_features"))
     return zones.zone_area(inp.features).join(counts, "aoi_id", "right") \
@@ -150,11 +175,13 @@ def zone_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adaptive_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Export resolution per AOI, finer for small AOIs, from the AOI's area."""
     inp = Inputs(spark, root)
     return zones.adaptive_scale(zones.zone_area(inp.features), inp.features, inp.tables.grids)
 
 
 def aoi_headline(spark: SparkSession, root: str) -> DataFrame:
+    """The report title per AOI: name, analysis period, area in hectares and resolution."""
     inp = Inputs(spark, root)
     return zones.aoi_headline(zones.zone_area(inp.features), inp.features, inp.tables.grids,
                               wp_year_range(inp.tables.images))
@@ -163,32 +190,43 @@ def aoi_headline(spark: SparkSession, root: str) -> DataFrame:
 # --- seasons and cubes --------------------------------------------------------
 
 def season_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Growing-season date windows per fine cell, year and season from the phenology dekad indices."""
     return Inputs(spark, root).windows
 
 
 def season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Precipitation and reference ET of the coarse grid summed over each fine cell's own season
+    window."""
     return Inputs(spark, root).totals
 
 
 def derive_et(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal actual ET (mm) per cell from biomass and water productivity."""
     return derive_et_op(Inputs(spark, root).season_clean)
 
 
 def seasonal_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The per-cell seasonal cube: biomass, water productivity, actual ET, precipitation, reference
+    ET and valid area."""
     return Inputs(spark, root).cube()
 
 
 def yearly_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The cube rolled up to years per cell, with yearly WP as a ratio of yearly sums."""
     return Inputs(spark, root).yearly()
 
 
 # --- trends -------------------------------------------------------------------
 
 def pixel_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per-cell least-squares trend of yearly biomass, ET and WP, with relative trend, Pearson r and
+    p-value."""
     return Inputs(spark, root).trends()
 
 
 def significant_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of whole grids whose yearly biomass, ET or WP changed significantly (p <= 0.1), with
+    the direction."""
     return trend.significant_trends(Inputs(spark, root).trends())
 
 
@@ -197,10 +235,13 @@ def _trend_map(inp: Inputs, classes=None) -> DataFrame:
 
 
 def trend_map(spark: SparkSession, root: str) -> DataFrame:
+    """Per AOI cell: significant non-zero relative trends, and a flag where the trend is not
+    significant."""
     return _trend_map(Inputs(spark, root))
 
 
 def cropland_trend_map(spark: SparkSession, root: str) -> DataFrame:
+    """Trend maps with every input restricted to 2013 cropland (classes 41 and 42)."""
     return _trend_map(Inputs(spark, root), CROPLAND)
 
 
@@ -210,6 +251,8 @@ def _trend_histogram(inp: Inputs) -> DataFrame:
 
 
 def trend_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of significant relative trends per AOI and variable, in hectares, split into
+    falling and rising."""
     return _trend_histogram(Inputs(spark, root))
 
 
@@ -218,11 +261,15 @@ def _zonal_yearly_season_only(inp: Inputs) -> DataFrame:
 
 
 def series_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Regression of each AOI's yearly mean biomass, ET and WP on year, with fits one year beyond
+    each end."""
     inp = Inputs(spark, root)
     return trend.series_regression(_zonal_yearly_season_only(inp))
 
 
 def trend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The whole trend analysis per AOI: writes trend maps, histograms, the report and regressions,
+    and returns one summary line per AOI and variable."""
     from cropwater.plans.summary import trend_summary as summary
     return summary(spark, Inputs(spark, root), work_path(spark, "trend_summary"))
 
@@ -230,16 +277,21 @@ def trend_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- zonal statistics and reports ---------------------------------------------
 
 def zonal_series(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal AOI statistics: valid area, mean and exact 95th percentile of biomass and WP, mean
+    ET, P and ET0."""
     inp = Inputs(spark, root)
     return zonal.zonal_series(inp.stored_cube(), inp.zone_cells)
 
 
 def approx_zonal_p95(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal AOI statistics with one-pass approximate 95th percentiles (rank error well under
+    1%)."""
     inp = Inputs(spark, root)
     return zonal.zonal_series(inp.stored_cube(), inp.zone_cells, approx=True)
 
 
 def zonal_series_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly AOI statistics computed from the per-cell yearly cube."""
     inp = Inputs(spark, root)
     return zonal.zonal_series_yearly(yearly_cube_op(inp.stored_cube(), inp.year_range), inp.zone_cells)
 
@@ -262,14 +314,18 @@ def productivity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_report(spark: SparkSession, root: str) -> DataFrame:
+    """The productivity report's yearly rows only (season 0)."""
     return _report(Inputs(spark, root), years_only=True)
 
 
 def cropland_report(spark: SparkSession, root: str) -> DataFrame:
+    """The productivity report over 2013 cropland only (classes 41 and 42), every input masked."""
     return _report(Inputs(spark, root), CROPLAND)
 
 
 def feature_productivity_report(spark: SparkSession, root: str) -> DataFrame:
+    """The productivity report with every feature (for example each irrigated pivot) as its own
+    zone."""
     inp = Inputs(spark, root)
     return _report(inp, zone_cells=inp.feature_cells, zone_key="feature_id")
 
@@ -339,24 +395,30 @@ def resample_trend_map(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 def stream_season_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal deliveries ingested as a stream into the clean seasonal table (latest delivery wins,
+    restartable)."""
     from cropwater.streaming.ingest import stream_season_ingest as run
     inp = Inputs(spark, root)
     return run(spark, root, inp.tables.grids, inp.catalog, work_path(spark, "stream_season_ingest"))
 
 
 def stream_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Daily deliveries ingested as a stream into the clean daily table (latest delivery wins,
+    restartable)."""
     from cropwater.streaming.ingest import stream_daily_ingest as run
     inp = Inputs(spark, root)
     return run(spark, root, inp.tables.grids, work_path(spark, "stream_daily_ingest"))
 
 
 def stream_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Season totals of P and ET0 kept current while daily deliveries stream in."""
     from cropwater.streaming.totals import stream_season_totals as run
     inp = Inputs(spark, root)
     return run(spark, root, inp.tables.grids, inp.windows, inp.pairs, work_path(spark, "stream_season_totals"))
 
 
 def stream_productivity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every AOI's productivity report kept current while seasonal and daily deliveries stream in."""
     from cropwater.streaming.report import stream_productivity_report as run
     inp = Inputs(spark, root)
     return run(spark, root, inp, work_path(spark, "stream_productivity_report"))
