@@ -38,3 +38,31 @@ def test_stream_restart_gives_the_same_table(spark, small):
     once = _rows(stream_season_ingest(spark, small, inp.tables.grids, inp.catalog, state))
     twice = _rows(stream_season_ingest(spark, small, inp.tables.grids, inp.catalog, state))
     assert once == twice == _rows(inp.season_clean)
+
+
+def test_stream_totals_over_many_micro_batches(spark, small):
+    """Daily rows re-filed by load year (an arrangement made for the test) and streamed one file per batch."""
+    from cropwater.operators.seasons import season_totals
+    from cropwater.sources.tables import read_table
+    from cropwater.streaming.ingest import read_stream
+    from cropwater.streaming.totals import totals_batch_updater
+    from cropwater.sources.schemas import DAILY_RASTERS
+
+    inp = Inputs(spark, small)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    daily = read_table(spark, small, "daily_rasters")
+    years = sorted(r[0] for r in daily.select(F.year("loaded_at")).distinct().collect())
+    for y in years:
+        (daily.where(F.year("loaded_at") == y).coalesce(1).write.mode("overwrite")
+         .parquet(f"{folder}/daily_rasters_{y}.parquet"))
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = read_stream(spark, f"{folder}/daily_rasters_*.parquet/", "*.parquet", DAILY_RASTERS,
+                         files_per_trigger=1)
+    query = (stream.writeStream.option("checkpointLocation", f"{state}/checkpoint")
+             .foreachBatch(totals_batch_updater(spark, state, inp.tables.grids, inp.windows, inp.pairs))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.read.parquet(f"{state}/totals").select("grid_id", "x", "y", "year", "season", "variable",
+                                                        "total_mm", "n_days")
+    want = season_totals(inp.windows, inp.daily_latest, inp.pairs)
+    assert _rows(got) == _rows(want.select(*got.columns))
