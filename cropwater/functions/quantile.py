@@ -43,11 +43,13 @@ def _rank_value(candidates: Column, below: Column, rank: Column) -> Column:
     return walk["found"]
 
 
-def bound_aggregates(measures: Sequence[str], q: float, accuracy: int = ACCURACY) -> list[Column]:
+def bound_aggregates(measures: Sequence[str], q: float, accuracy: int = ACCURACY,
+                     tag: str = "") -> list[Column]:
     """First pass, as aggregate columns to add to any ``groupBy(keys).agg``.
 
-    Per measure ``m`` they give ``_k_m`` (non-NULL count) and ``_lo_m``,
-    ``_hi_m``, an interval holding the order statistics the quantile needs.
+    Per measure ``m`` they give ``_k{tag}_m`` (non-NULL count) and
+    ``_lo{tag}_m``, ``_hi{tag}_m``, an interval holding the order statistics
+    the quantile needs (``tag`` keeps several quantiles apart).
     """
     eps = MARGIN / accuracy
     out = []
@@ -55,15 +57,15 @@ def bound_aggregates(measures: Sequence[str], q: float, accuracy: int = ACCURACY
         v = F.col(m).cast("double")
         k = F.count(v)
         ab = F.percentile_approx(v, [max(q - eps, 0.0), min(q + eps, 1.0)], accuracy)
-        out += [k.alias(f"_k_{m}"),
-                F.when(k <= accuracy, F.min(v)).otherwise(ab[0]).alias(f"_lo_{m}"),
-                F.when(k <= accuracy, F.max(v)).otherwise(ab[1]).alias(f"_hi_{m}")]
+        out += [k.alias(f"_k{tag}_{m}"),
+                F.when(k <= accuracy, F.min(v)).otherwise(ab[0]).alias(f"_lo{tag}_{m}"),
+                F.when(k <= accuracy, F.max(v)).otherwise(ab[1]).alias(f"_hi{tag}_{m}")]
     return out
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], measures: Sequence[str], q: float,
                     accuracy: int = ACCURACY, suffix: str = "_p95",
-                    bounds: DataFrame | None = None) -> DataFrame:
+                    bounds: DataFrame | None = None, tag: str = "") -> DataFrame:
     """One row per group of ``keys`` with the exact ``q`` quantile of each measure (NULL if none).
 
     ``bounds`` may carry the :func:`bound_aggregates` columns per group when
@@ -72,14 +74,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     """
     keys = list(keys)
     if bounds is None:
-        bounds = df.groupBy(*keys).agg(*bound_aggregates(measures, q, accuracy))
+        bounds = df.groupBy(*keys).agg(*bound_aggregates(measures, q, accuracy, tag))
     long = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]))
         .alias("_m")).select(*keys, "_m.measure", "_m.v").where(F.col("v").isNotNull())
     gk = keys + ["measure"]
     bounds = bounds.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(f"_k_{m}").alias("k"), F.col(f"_lo_{m}").alias("lo"),
-                 F.col(f"_hi_{m}").alias("hi")) for m in measures])).alias("_b")) \
+        F.struct(F.lit(m).alias("measure"), F.col(f"_k{tag}_{m}").alias("k"), F.col(f"_lo{tag}_{m}").alias("lo"),
+                 F.col(f"_hi{tag}_{m}").alias("hi")) for m in measures])).alias("_b")) \
         .select(*keys, "_b.*").where(F.col("k") > 0)
     inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
     tallied = (long.join(bounds, gk)

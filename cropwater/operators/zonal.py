@@ -10,12 +10,11 @@ alone (one pass, rank error far below 1%).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropwater.functions.quantile import bound_aggregates, exact_quantiles
 
-P95 = 0.95
 # percentile_approx accuracy: relative rank error is 1 / accuracy.
 APPROX_ACCURACY = 10_000
 
@@ -23,27 +22,55 @@ ZONAL_COLUMNS = ["area_m2_sum", "agbp_mean", "agbp_p95", "wp_mean", "wp_p95", "e
                  "et0_mean"]
 
 
-def _p95(c: str, approx: bool) -> Column:
-    if approx:
-        return F.percentile_approx(F.col(c), P95, APPROX_ACCURACY).cast("double")
-    return F.percentile(F.col(c), F.lit(P95))
-
-
-def _means() -> list[Column]:
-    return [F.sum("area_m2").alias("area_m2_sum"), F.avg("agbp").alias("agbp_mean"),
-            F.avg("wp").alias("wp_mean"), F.avg("et").alias("et_mean"), F.avg("p").alias("p_mean"),
-            F.avg("et0").alias("et0_mean")]
+# Reducers selectable by name; "pNN" (for example "p95") and "median" are
+# exact linearly interpolated quantiles.
+SIMPLE_REDUCERS = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "count": F.count}
+
+
+def _quantile_of(stat: str) -> float | None:
+    if stat == "median":
+        return 0.5
+    if stat.startswith("p") and stat[1:].isdigit():
+        return int(stat[1:]) / 100.0
+    return None
+
+
+def reduce_by(df: DataFrame, keys: list[str], spec: dict[str, list[str]], approx: bool = False) -> DataFrame:
+    """Group ``df`` by ``keys`` and apply named reducers per column; outputs are ``<column>_<reducer>``.
+
+    ``spec`` maps a column to reducer names: ``sum``, ``mean``, ``min``,
+    ``max``, ``count``, ``median`` or ``pNN``.  Each reducer skips NULLs.
+    Quantiles are exact (two bounded passes, no group buffered in one task);
+    with ``approx`` they come from ``percentile_approx`` in the same pass.
+    """
+    simple, quantiles = [], {}
+    for col, stats in spec.items():
+        for stat in stats:
+            q = _quantile_of(stat)
+            if q is None:
+                simple.append(SIMPLE_REDUCERS[stat](F.col(col)).alias(f"{col}_{stat}"))
+            elif approx:
+                simple.append(F.percentile_approx(F.col(col), q, APPROX_ACCURACY).cast("double")
+                              .alias(f"{col}_{stat}"))
+            else:
+                quantiles.setdefault((q, stat), []).append(col)
+    bounds = [agg for i, ((q, _), cols) in enumerate(sorted(quantiles.items()))
+              for agg in bound_aggregates(cols, q, tag=str(i))]
+    first = df.groupBy(*keys).agg(*simple, *bounds)
+    out = first
+    for i, ((q, stat), cols) in enumerate(sorted(quantiles.items())):
+        exact = exact_quantiles(df, keys, cols, q, suffix=f"_{stat}", bounds=first, tag=str(i))
+        out = out.join(exact, keys, "left")
+    names = [f"{c}_{s}" for c, stats in spec.items() for s in stats]
+    return out.select(*keys, *names)
+
+
+ZONAL_SPEC = {"area_m2": ["sum"], "agbp": ["mean", "p95"], "wp": ["mean", "p95"], "et": ["mean"],
+              "p": ["mean"], "et0": ["mean"]}
 
 
 def _zone_stats(joined: DataFrame, keys: list[str], approx: bool) -> DataFrame:
-    if approx:
-        stats = joined.groupBy(*keys).agg(*_means(), _p95("agbp", True).alias("agbp_p95"),
-                                          _p95("wp", True).alias("wp_p95"))
-    else:
-        measures = ["agbp", "wp"]
-        first = joined.groupBy(*keys).agg(*_means(), *bound_aggregates(measures, P95))
-        stats = first.join(exact_quantiles(joined, keys, measures, P95, bounds=first), keys, "left")
-    return stats.select(*keys, *ZONAL_COLUMNS)
+    return reduce_by(joined, keys, ZONAL_SPEC, approx).select(*keys, *ZONAL_COLUMNS)
 
 
 def zone_join(cube: DataFrame, zone_cells: DataFrame, zone_key: str) -> DataFrame:

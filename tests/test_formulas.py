@@ -205,3 +205,20 @@ def test_exact_quantile_without_buffering_matches_numpy(spark):
     for g, vals in groups.items():
         assert got[g]["a_p95"] == pytest.approx(float(np.percentile(vals, 95)), rel=1e-12)
         assert got[g]["b_p95"] == pytest.approx(float(np.percentile(vals * 2, 95)), rel=1e-12)
+
+
+def test_named_reducers_match_numpy(spark):
+    from cropwater.operators.zonal import reduce_by
+    rng = np.random.default_rng(3)
+    vals = {g: rng.gamma(2.0, 50.0, n) for g, n in [(1, 700), (2, 5), (3, 1)]}
+    rows = [(g, float(v)) for g, vs in vals.items() for v in vs] + [(2, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    spec = {"v": ["sum", "mean", "min", "max", "count", "median", "p95", "p10"]}
+    got = {r["g"]: r for r in reduce_by(df, ["g"], spec).collect()}
+    for g, vs in vals.items():
+        r = got[g]
+        assert r["v_sum"] == pytest.approx(vs.sum())
+        assert r["v_mean"] == pytest.approx(vs.mean())
+        assert (r["v_min"], r["v_max"], r["v_count"]) == (pytest.approx(vs.min()), pytest.approx(vs.max()), len(vs))
+        for name, q in [("median", 50), ("p95", 95), ("p10", 10)]:
+            assert r[f"v_{name}"] == pytest.approx(float(np.percentile(vs, q)), rel=1e-12)
