@@ -53,3 +53,23 @@ def test_trend_tiles_round_trip(spark, small):
         got = sorted((r[0], r[1], r[2], r[3], r[4]) for r in back.where(F.col("band") == band)
                      .select("aoi_id", "variable", "x", "y", "value").collect())
         assert got == want
+
+
+def test_resampled_cells_take_the_native_cell_under_their_centre(spark, small):
+    from cropwater import jobs
+    from cropwater.sources.tables import read_table
+
+    out = jobs.resample_trend_map(spark, small)
+    grids = {r["grid_id"]: r for r in read_table(spark, small, "grids").collect()}
+    tmap = {(r["aoi_id"], r["grid_id"], r["variable"], r["x"], r["y"]): r for r in
+            jobs.trend_map(spark, small).collect()}
+    rows = out.collect()
+    assert rows
+    for r in rows:
+        g = grids[r["grid_id"]]
+        assert g["lon0"] + r["x"] * g["dx"] <= r["lon"] < g["lon0"] + (r["x"] + 1) * g["dx"]
+        assert g["lat0"] + (r["y"] + 1) * g["dy"] < r["lat"] <= g["lat0"] + r["y"] * g["dy"]
+        native = tmap[(r["aoi_id"], r["grid_id"], r["variable"], r["x"], r["y"])]
+        assert (r["trend_pct"], r["insignificant"], r["p_value"]) == (
+            native["trend_pct"], native["insignificant"], native["p_value"])
+    assert len({(r["aoi_id"], r["grid_id"], r["variable"], r["tx"], r["ty"]) for r in rows}) == len(rows)
