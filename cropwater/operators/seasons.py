@@ -41,8 +41,9 @@ def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataF
 
     ``daily_latest`` holds one row per coarse cell, variable and day with the
     latest delivered ``raw`` value.  By default nodata is masked after
-    summing, as the source method does: a season is NULL when no day
-    contributes, or the raw sum is NaN or negative.  ``mask_before_sum``
+    summing, so one nodata sentinel voids the whole season rather than
+    silently shortening it: a season is NULL when no day contributes, or
+    the raw sum is NaN or negative.  ``mask_before_sum``
     drops NULL, NaN and negative days first instead.  Totals are in mm
     (raw x 0.1).
     """

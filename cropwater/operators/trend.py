@@ -23,7 +23,8 @@ def pixel_trend(yearly: DataFrame, year_range: DataFrame) -> DataFrame:
 
     The relative trend divides the slope by the cell's value in the first
     year of the collection (the grid's first WP year), even when the cell
-    has no value then (giving NULL), as the source method does.
+    has no value then (giving NULL): every cell of a grid is measured
+    against the same base year, so trends stay comparable across the map.
     """
     y = F.col("year").cast("double")
     aggs = []
