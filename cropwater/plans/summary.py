@@ -40,13 +40,16 @@ def summarize(tmap: DataFrame, hist: DataFrame, regression: DataFrame) -> DataFr
 def trend_summary(spark: SparkSession, inp: Inputs, out: str) -> DataFrame:
     """Write trend maps, histograms, regressions and the report per AOI; return the summary."""
     cells = inp.zone_cells
-    tmap = write_and_read(spark, trend.trend_map(inp.trends(), cells), f"{out}/trend_map", ["aoi_id"])
+    # One stored cube feeds everything: the trends need only its agbp, et
+    # and wp, which equal those of a cube built without the daily inputs.
+    cube = inp.stored_cube()
+    yearly = yearly_cube(cube, inp.year_range)
+    trends = trend.pixel_trend(yearly, inp.year_range)
+    tmap = write_and_read(spark, trend.trend_map(trends, cells), f"{out}/trend_map", ["aoi_id"])
 
     areas = zones.zone_pixel_area(cells, inp.tables.grids)
     hist = write_and_read(spark, trend.trend_histogram(tmap, areas), f"{out}/histogram", ["aoi_id"])
 
-    cube = inp.stored_cube()
-    yearly = yearly_cube(cube, inp.year_range)
     yearly_stats = zonal.zonal_series_yearly(yearly, cells)
     report = productivity_report(zonal.zonal_series(cube, cells), yearly_stats, ordered=False)
     ordered = report.repartition("aoi_id").sortWithinPartitions("aoi_id", "year", "season")
