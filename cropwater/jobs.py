@@ -256,15 +256,17 @@ def trend_histogram(spark: SparkSession, root: str) -> DataFrame:
     return _trend_histogram(Inputs(spark, root))
 
 
-def _zonal_yearly_season_only(inp: Inputs) -> DataFrame:
-    return zonal.zonal_series_yearly(inp.yearly(with_daily=False), inp.zone_cells)
+def _zonal_yearly_means(inp: Inputs) -> DataFrame:
+    """Yearly AOI means of biomass, ET and WP (all a regression needs; no percentile passes)."""
+    joined = zonal.zone_join(inp.yearly(with_daily=False), inp.zone_cells, "aoi_id")
+    return zonal.reduce_by(joined, ["aoi_id", "year"], {"agbp": ["mean"], "et": ["mean"], "wp": ["mean"]})
 
 
 def series_regression(spark: SparkSession, root: str) -> DataFrame:
     """Regression of each AOI's yearly mean biomass, ET and WP on year, with fits one year beyond
     each end."""
     inp = Inputs(spark, root)
-    return trend.series_regression(_zonal_yearly_season_only(inp))
+    return trend.series_regression(_zonal_yearly_means(inp))
 
 
 def trend_summary(spark: SparkSession, root: str) -> DataFrame:
