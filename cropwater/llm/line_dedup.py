@@ -95,8 +95,8 @@ def similar_lines(cell: list[dict]) -> list[dict[str, int]]:
     """Links between the lines of a cell that connect what all pairs of enough Jaccard similarity connect."""
     shingles = {}
     for row in cell:
-        line = normal(row["line"] or "")
-        shingles[row["line_id"]] = {line[i : i + SHINGLE_CHARS] for i in range(len(line) - SHINGLE_CHARS + 1)}
+        # 64-bit hashes stand for the shingles: sets of numbers are compared faster than sets of strings.
+        shingles[row["line_id"]] = set(qgram_hashes(code_points(normal(row["line"] or "")), SHINGLE_CHARS).tolist())
     left, links = list(shingles), []
     while left:
         reached = [left.pop()]
