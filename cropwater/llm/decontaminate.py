@@ -25,22 +25,27 @@ def plain(text: str | None) -> str:
     lowered = (text or "").lower()
     if len(lowered) != len(text or ""):
         lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    return lowered.translate({9: " ", 10: " ", 11: " ", 12: " ", 13: " ", 160: " "})
+    for space in "\n\t\r\v\f\xa0":
+        lowered = lowered.replace(space, " ")
+    return lowered
 
 
-def align(passage: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+def align(passage: np.ndarray, text: np.ndarray, limit: int) -> tuple[int, int]:
     """Fewest edits between ``passage`` and any stretch of ``text``, and where the stretch ends.
 
-    Only the diagonals that start inside the surplus of ``text`` over
-    ``passage`` are computed, row by row, in one vector.
+    Only the diagonals on which a stretch with up to ``limit`` edits can start
+    are computed, row by row, in one vector.  Stops when all of them
+    need more than ``limit`` edits.
     """
-    width = max(1, len(text) - len(passage) + 1)
-    padded = np.concatenate([text, np.full(width + len(passage) - len(text) + 1, 0xFFFFFFFF, np.uint32)])
+    width = max(1, len(text) - len(passage) + 1 + min(limit, len(passage)))
+    padded = np.concatenate([text, np.full(width + len(passage), 0xFFFFFFFF, np.uint32)])
     steps, costs = np.arange(width), np.zeros(width, np.int64)
     for i, char in enumerate(passage):
         moved = costs + (padded[i : i + width] != char)
         moved[:-1] = np.minimum(moved[:-1], costs[1:] + 1)
         costs = np.minimum.accumulate(moved - steps) + steps
+        if i % 8 == 7 and costs.min() > limit:
+            break
     best = int(costs.argmin())
     return int(costs[best]), min(len(text), len(passage) + best)
 
@@ -63,10 +68,10 @@ class PassageIndex:
         self.offset = np.concatenate([np.empty(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
         self.present = np.zeros(1 << TABLE_BITS, bool)
         self.present[hashes >> np.uint64(64 - TABLE_BITS)] = True
-        self.overlap = int((self.length + 4 * self.budget).max(initial=0))
+        self.overlap = int((self.length + 5 * self.budget + 2).max(initial=0))
 
     def candidates(self, text: str) -> list[tuple[int, int]]:
-        """Items and first diagonals of the bands that share enough q-grams with an item.
+        """Items and first diagonals of the bands that share enough q-grams with an item, best bands first.
 
         A match's q-grams lie on neighbouring diagonals, at most the edit budget
         apart, so one of two half-overlapping series of bands holds them all.
@@ -77,30 +82,36 @@ class PassageIndex:
         count = np.searchsorted(self.hashes, hashes[at], "right") - low
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         item = self.item[entry]
-        band = (np.repeat(at, count) - self.offset[entry] + self.length[item]) // (self.budget[item] + 1)
+        step = self.budget[item] + 1
+        band = (np.repeat(at, count) - self.offset[entry] + self.length[item] + step) // step
         keys, shared = np.unique(np.concatenate([(item << 40) + band, (item << 40) + band - 1]), return_counts=True)
         item, band = keys >> 40, keys & ((1 << 40) - 1)
         enough = shared >= self.needed[item]
-        first = band * (self.budget[item] + 1) - self.length[item]
-        return list(zip(item[enough].tolist(), first[enough].tolist()))
+        first = (band - 1) * (self.budget[item] + 1) - self.length[item]
+        best = np.argsort(-shared[enough], kind="stable")
+        return list(zip(item[enough][best].tolist(), first[enough][best].tolist()))
 
     def matches(self, text: str) -> set[tuple[int, int, int, int]]:
         """Verified matches in a text: item, start, end, edits."""
-        found = set()
+        found, starts = set(), {}
         for item, first in self.candidates(text):
             item_id, passage = self.items[item]
             budget, length = int(self.budget[item]), len(passage)
+            # Bands beside a match see the same stretch of text again.
+            if any(abs(first + budget - start) <= 4 * (budget + 1) for start in starts.get(item, ())):
+                continue
             begin = max(0, first - budget)
-            region = text[begin : max(0, first + 3 * budget + 2 + length)]
+            region = text[begin : max(0, first + 4 * budget + 2 + length)]
             exact = region.find(passage)
             if exact >= 0:
                 found.add((item_id, begin + exact, begin + exact + length, 0))
+                starts.setdefault(item, []).append(begin + exact)
                 continue
-            sought, codes = code_points(passage), code_points(region)
-            edits, end = align(sought, codes)
+            edits, end = align(code_points(passage), code_points(region), budget)
             if edits <= budget:
-                back = codes[max(0, end - length - budget) : end][::-1]
-                found.add((item_id, begin + end - align(sought[::-1], back)[1], begin + end, edits))
+                start = max(0, begin + end - length)
+                found.add((item_id, start, begin + end, edits))
+                starts.setdefault(item, []).append(start)
         return found
 
 
@@ -148,8 +159,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, q: int = Q, edit_rate:
     A passage of n characters matches with up to ``edit_rate`` x n edits, and
     with fewer where more could break all its q-grams.  Case and the kind of
     white space don't count.  Returns ``doc_id``, ``item_id``, ``start``,
-    ``end`` (character positions) and ``edits``; documents without a match have
-    no row.  Null and empty texts hold nothing, passages shorter than ``q``
+    ``end`` (character positions; with edits, ``start`` may be off by as many)
+    and ``edits``; documents without a match have no row.  Null and empty texts hold nothing, passages shorter than ``q``
     characters are too short to tell and match nothing, repeated rows match as
     often as they come, and an empty benchmark gives an empty result.
     """
