@@ -33,7 +33,6 @@ class Node:
     label: str | None = None
     chars: int = 0
     linked: int = 0
-    stops: int = 0
 
 
 def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -54,12 +53,11 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         parts.clear()
         if text:
             blocks.append((here, text))
-            stops, at = sum(map(text.count, ".!?")), here
+            at = here
             while at >= 0:
                 node = nodes[at]
                 node.chars += len(text)
                 node.linked += min(linked, len(text))
-                node.stops += stops
                 at = node.parent
         linked = 0
 

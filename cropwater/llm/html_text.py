@@ -19,11 +19,12 @@ EXTRACTED = "struct<text: string, blocks: int, kept_blocks: int>"
 
 
 def features(node: Node) -> list[str]:
-    """What an element shows of itself: its tag, its name parts, and how much of its text is linked."""
+    """What an element shows of itself: its tag, its name parts, and how much of its text is linked.
+
+    How long a text is doesn't count: articles can be short, and notices long.
+    """
     linked = node.linked / node.chars if node.chars else 0.0
-    shown = [f"tag {node.tag}", f"linked {round(4 * linked)}",
-             f"prose {min(node.stops, 4)} {min(3, node.chars // 80)}"]
-    return shown + [f"name {name}" for name in set(node.names)]
+    return [f"tag {node.tag}", f"linked {round(4 * linked)}", *(f"name {name}" for name in set(node.names))]
 
 
 @dataclass

@@ -62,6 +62,20 @@ LAYOUTS = (
     f"""<body><nav><ul>{LINKS}</ul></nav><article data-label="content"><h1>{PROSE[2]}</h1><p><b>{PROSE[2]}<br><p>{PROSE[3]}</p></article><footer>Note. {SLOT}</footer></body>""",
 )
 
+# Names that page furniture goes by; each stands around plain paragraphs, beside the main text and inside it.
+FURNITURE = (
+    "comments", "comment-list", "respond", "discussion", "sidebar", "widget", "related", "ad", "ads", "advert", "sponsored", "promo",
+    "cookie", "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "search", "login", "menu", "nav",
+    "breadcrumb", "header", "footer", "copyright", "share", "social",
+)
+MAIN = ("content", "post", "entry", "article", "main", "story", "text")
+
+LAYOUTS += tuple(
+    f"""<body><{tag} class="{name}"><p>{SLOT}</p></{tag}><div class="{MAIN[n % len(MAIN)]}" data-label="content"><h1>{PROSE[n % 5]}</h1>
+    <p>{PROSE[(n + 1) % 5]}</p><p>{PROSE[n % 5]}</p><ul><li><p>{PROSE[3]}</p></li><li>{PROSE[2]}</li></ul><div class="{name}" data-label="other"><p>{SLOT}</p></div><div><p>{PROSE[(n + 2) % 5]}</p></div></div>
+    <{tag} id="{name}"><h3>{name}</h3><p>{SLOT}</p><ul><li><p>{SLOT}</p><div><p>{PROSE[n % 5]}</p></div></li><li><p>{SLOT}</p></li></ul></{tag}></body>"""
+    for n, name in enumerate(FURNITURE) for tag in [("div", "section", "aside", "form")[n % 4]])
+
 LABELLED_PAGES = tuple(
     "".join(part + PROSE[(n + shift) % len(PROSE)] * (n < layout.count(SLOT)) for n, part in enumerate(layout.split(SLOT)))
     for layout in LAYOUTS for shift in range(len(PROSE)))

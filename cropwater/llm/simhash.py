@@ -71,7 +71,7 @@ def near_links(fingerprints: np.ndarray, max_bits: int) -> list[dict[str, int]]:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
-            near = np.bitwise_count(left ^ at) <= max_bits
+            near = np.bitwise_count((left ^ at).view(np.uint64)) <= max_bits
             links += [{"a": int(at), "b": int(b)} for b in left[near]]
             reached += list(left[near])
             left = left[~near]
