@@ -9,14 +9,17 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropwater.inputs import Inputs
 from cropwater.operators import catalog as cat
-from cropwater.operators import grid, seasons, trend, zonal, zones
+from cropwater.operators import grid, insight, seasons, trend, zonal, zones
 from cropwater.operators.cube import derive_et as derive_et_op
 from cropwater.operators.cube import yearly_cube as yearly_cube_op
+from cropwater.operators.landcover import MASK_YEAR
 from cropwater.operators.landcover import landcover_mask as landcover_mask_op
 from cropwater.operators.report import productivity_report as report_op
 from cropwater.session import work_path
@@ -129,15 +132,16 @@ def align_grids(spark: SparkSession, root: str) -> DataFrame:
     return grid.align_grids(Inputs(spark, root).tables.grids)
 
 
-def landcover_mask(spark: SparkSession, root: str) -> DataFrame:
-    """Cropland cells (classes 41 and 42) of the 2013 land cover."""
-    return landcover_mask_op(Inputs(spark, root).tables.land_cover, CROPLAND)
+def landcover_mask(spark: SparkSession, root: str, classes: Sequence[int] = CROPLAND, year: int = MASK_YEAR) -> DataFrame:
+    """Cells whose land-cover class in ``year`` passes ``classes``: by default 2013 cropland."""
+    return landcover_mask_op(Inputs(spark, root).tables.land_cover, classes, year)
 
 
-def rasterize_zones(spark: SparkSession, root: str) -> DataFrame:
+def rasterize_zones(spark: SparkSession, root: str, key: str | None = None, value: str | None = None) -> DataFrame:
     """The cells of each AOI: cells whose centre lies inside one of its polygons (holes excluded),
-    each once."""
-    return Inputs(spark, root).zone_cells
+    each once.  With ``key``, only features whose attribute equals ``value`` count."""
+    inp = Inputs(spark, root)
+    return zones.rasterize_zones(zones.filter_features(inp.features, key, value), inp.tables.grids)
 
 
 def filter_aoi_features(spark: SparkSession, root: str, key: str = "crop", value: str = "maize") -> DataFrame:
@@ -205,15 +209,15 @@ def derive_et(spark: SparkSession, root: str) -> DataFrame:
     return derive_et_op(Inputs(spark, root).season_clean)
 
 
-def seasonal_cube(spark: SparkSession, root: str) -> DataFrame:
+def seasonal_cube(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """The per-cell seasonal cube: biomass, water productivity, actual ET, precipitation, reference
     ET and valid area."""
-    return Inputs(spark, root).cube()
+    return Inputs(spark, root).cube(mask_classes)
 
 
-def yearly_cube(spark: SparkSession, root: str) -> DataFrame:
+def yearly_cube(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """The cube rolled up to years per cell, with yearly WP as a ratio of yearly sums."""
-    return Inputs(spark, root).yearly()
+    return Inputs(spark, root).yearly(mask_classes)
 
 
 # --- trends -------------------------------------------------------------------
@@ -224,25 +228,25 @@ def pixel_trend(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).trends()
 
 
-def significant_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Cells of whole grids whose yearly biomass, ET or WP changed significantly (p <= 0.1), with
+def significant_trends(spark: SparkSession, root: str, alpha: float = trend.ALPHA) -> DataFrame:
+    """Cells of whole grids whose yearly biomass, ET or WP changed significantly (p <= alpha), with
     the direction."""
-    return trend.significant_trends(Inputs(spark, root).trends())
+    return trend.significant_trends(Inputs(spark, root).trends(), alpha)
 
 
-def _trend_map(inp: Inputs, classes=None) -> DataFrame:
-    return trend.trend_map(inp.trends(classes), inp.zone_cells)
+def _trend_map(inp: Inputs, classes=None, alpha: float = trend.ALPHA, drop_zero: bool = True) -> DataFrame:
+    return trend.trend_map(inp.trends(classes), inp.zone_cells, alpha, drop_zero)
 
 
-def trend_map(spark: SparkSession, root: str) -> DataFrame:
+def trend_map(spark: SparkSession, root: str, alpha: float = trend.ALPHA, drop_zero: bool = True) -> DataFrame:
     """Per AOI cell: significant non-zero relative trends, and a flag where the trend is not
     significant."""
-    return _trend_map(Inputs(spark, root))
+    return _trend_map(Inputs(spark, root), None, alpha, drop_zero)
 
 
-def cropland_trend_map(spark: SparkSession, root: str) -> DataFrame:
+def cropland_trend_map(spark: SparkSession, root: str, alpha: float = trend.ALPHA, drop_zero: bool = True) -> DataFrame:
     """Trend maps with every input restricted to 2013 cropland (classes 41 and 42)."""
-    return _trend_map(Inputs(spark, root), CROPLAND)
+    return _trend_map(Inputs(spark, root), CROPLAND, alpha, drop_zero)
 
 
 def _trend_histogram(inp: Inputs) -> DataFrame:
@@ -269,20 +273,20 @@ def series_regression(spark: SparkSession, root: str) -> DataFrame:
     return trend.series_regression(_zonal_yearly_means(inp))
 
 
-def trend_summary(spark: SparkSession, root: str) -> DataFrame:
+def trend_summary(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """The whole trend analysis per AOI: writes trend maps, histograms, the report and regressions,
     and returns one summary line per AOI and variable."""
     from cropwater.plans.summary import trend_summary as summary
-    return summary(spark, Inputs(spark, root), work_path(spark, "trend_summary"))
+    return summary(spark, Inputs(spark, root), work_path(spark, "trend_summary"), mask_classes)
 
 
 # --- zonal statistics and reports ---------------------------------------------
 
-def zonal_series(spark: SparkSession, root: str) -> DataFrame:
+def zonal_series(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """Seasonal AOI statistics: valid area, mean and exact 95th percentile of biomass and WP, mean
     ET, P and ET0."""
     inp = Inputs(spark, root)
-    return zonal.zonal_series(inp.stored_cube(), inp.zone_cells)
+    return zonal.zonal_series(inp.stored_cube(mask_classes), inp.zone_cells)
 
 
 def approx_zonal_p95(spark: SparkSession, root: str) -> DataFrame:
@@ -292,10 +296,10 @@ def approx_zonal_p95(spark: SparkSession, root: str) -> DataFrame:
     return zonal.zonal_series(inp.stored_cube(), inp.zone_cells, approx=True)
 
 
-def zonal_series_yearly(spark: SparkSession, root: str) -> DataFrame:
+def zonal_series_yearly(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """Yearly AOI statistics computed from the per-cell yearly cube."""
     inp = Inputs(spark, root)
-    return zonal.zonal_series_yearly(yearly_cube_op(inp.stored_cube(), inp.year_range), inp.zone_cells)
+    return zonal.zonal_series_yearly(yearly_cube_op(inp.stored_cube(mask_classes), inp.year_range), inp.zone_cells)
 
 
 def _report(inp: Inputs, classes=None, years_only: bool = False, zone_cells: DataFrame | None = None,
@@ -307,9 +311,10 @@ def _report(inp: Inputs, classes=None, years_only: bool = False, zone_cells: Dat
     return report_op(seasonal, yearly, zone_key, years_only, ordered)
 
 
-def productivity_report(spark: SparkSession, root: str) -> DataFrame:
+def productivity_report(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None,
+                        years_only: bool = False) -> DataFrame:
     """The report for every AOI, written per AOI and returned ordered."""
-    rep = _report(Inputs(spark, root), ordered=False)
+    rep = _report(Inputs(spark, root), mask_classes, years_only, ordered=False)
     out = work_path(spark, "productivity_report")
     ordered = rep.repartition("aoi_id").sortWithinPartitions("aoi_id", "year", "season")
     return write_and_read(spark, ordered, out, ["aoi_id"]).orderBy("aoi_id", "year", "season")
@@ -332,6 +337,46 @@ def feature_productivity_report(spark: SparkSession, root: str) -> DataFrame:
     return _report(inp, zone_cells=inp.feature_cells, zone_key="feature_id")
 
 
+# --- comparisons and water balance ----------------------------------------------
+
+def yearly_wp_by_base(spark: SparkSession, root: str, bases: Sequence[str] = tuple(insight.BASES)) -> DataFrame:
+    """Yearly productivity of consumed water per cell, with biomass, precipitation or reference ET
+    as the numerator."""
+    return insight.yearly_wp_by_base(Inputs(spark, root).yearly(), bases)
+
+
+def productivity_by_land_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly production, water use and water productivity per land-cover class over whole grids."""
+    inp = Inputs(spark, root)
+    return insight.productivity_by_land_cover(inp.yearly(), clean_land_cover(inp.tables.land_cover))
+
+
+def season_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """How far each AOI's season or year departs from its own long-term mean, to spot droughts and
+    crop failures."""
+    return insight.season_anomalies(_report(Inputs(spark, root), ordered=False))
+
+
+def monthly_water_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly precipitation minus actual ET per AOI, to see water stress within the season."""
+    inp = Inputs(spark, root)
+    return insight.monthly_water_balance(inp.zone_cells, inp.pairs, inp.tables.daily_rasters, inp.tables.daily_et)
+
+
+def per_feature_trend_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The trend summary with every feature (for example each irrigated pivot) as its own zone."""
+    from cropwater.plans.summary import summarize
+    inp = Inputs(spark, root)
+    cells = inp.feature_cells.withColumnRenamed("feature_id", "aoi_id")
+    yearly = write_and_read(spark, inp.yearly(with_daily=False), work_path(spark, "yearly"))
+    tmap = write_and_read(spark, trend.trend_map(trend.pixel_trend(yearly, inp.year_range), cells),
+                          work_path(spark, "feature_trend_map"))
+    hist = trend.trend_histogram(tmap, zones.zone_pixel_area(cells, inp.tables.grids))
+    means = zonal.reduce_by(zonal.zone_join(yearly, cells, "aoi_id"), ["aoi_id", "year"],
+                            {"agbp": ["mean"], "et": ["mean"], "wp": ["mean"]})
+    return summarize(tmap, hist, trend.series_regression(means)).withColumnRenamed("aoi_id", "feature_id")
+
+
 # --- stores, incremental jobs and exports ---------------------------------------
 
 def upsert_season_rasters(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,8 @@ def class_passes_array(cls: Column, classes: Column) -> Column:
 
 def mask_classes_of(land_cover: DataFrame, year: int = MASK_YEAR) -> DataFrame:
     """Each cell's class in the mask year; 0 is no data."""
-    return (land_cover.where(F.year("day") == year)
+    in_year = F.col("day").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+    return (land_cover.where(in_year)
             .select("grid_id", "x", "y",
                     F.when(F.col("value") == 0, None).otherwise(F.col("value")).alias("class")))
 

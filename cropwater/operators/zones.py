@@ -181,6 +181,9 @@ def _slab_integrator(radius_m: float):
         bounds = sorted(breaks)
         total = 0.0
         for u, v in zip(bounds[:-1], bounds[1:]):
+            phi_u, phi_v = math.radians(u), math.radians(v)
+            if phi_u == phi_v:  # latitudes that differ in the last bit hold no area
+                continue
             m = 0.5 * (u + v)
             xm = pos(m)
             parity: dict = {}
@@ -205,7 +208,6 @@ def _slab_integrator(radius_m: float):
                     elif before > 0 and inside == 0:
                         width_u += xu[k] - xu[left]
                         width_v += xv[k] - xv[left]
-            phi_u, phi_v = math.radians(u), math.radians(v)
             lu, lv = math.radians(width_u), math.radians(width_v)
             integral = lu * (math.sin(phi_v) - math.sin(phi_u)) + (lv - lu) / (phi_v - phi_u) * (
                 (phi_v - phi_u) * math.sin(phi_v) + math.cos(phi_v) - math.cos(phi_u))

@@ -7,6 +7,8 @@ map) are computed once and each write cuts the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +39,15 @@ def summarize(tmap: DataFrame, hist: DataFrame, regression: DataFrame) -> DataFr
                     F.coalesce("falling_ha", F.lit(0.0)).alias("falling_ha"), "series_slope", "series_p_value"))
 
 
-def trend_summary(spark: SparkSession, inp: Inputs, out: str) -> DataFrame:
-    """Write trend maps, histograms, regressions and the report per AOI; return the summary."""
+def trend_summary(spark: SparkSession, inp: Inputs, out: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
+    """Write trend maps, histograms, regressions and the report per AOI; return the summary.
+
+    ``mask_classes`` restricts every input to cells of these land-cover classes.
+    """
     cells = inp.zone_cells
     # One stored cube feeds everything: the trends need only its agbp, et
     # and wp, which equal those of a cube built without the daily inputs.
-    cube = inp.stored_cube()
+    cube = inp.stored_cube(mask_classes)
     yearly = yearly_cube(cube, inp.year_range)
     trends = trend.pixel_trend(yearly, inp.year_range)
     tmap = write_and_read(spark, trend.trend_map(trends, cells), f"{out}/trend_map", ["aoi_id"])

@@ -60,6 +60,8 @@ DAILY_RASTERS = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+DAILY_ET = T.StructType([field for field in DAILY_RASTERS if field.name != "variable"])
+
 PHENOLOGY = T.StructType([
     T.StructField("grid_id", T.StringType()),
     T.StructField("x", T.IntegerType()),
@@ -101,6 +103,7 @@ SCHEMAS = {
     "images": IMAGES,
     "season_rasters": SEASON_RASTERS,
     "daily_rasters": DAILY_RASTERS,
+    "daily_et": DAILY_ET,
     "phenology": PHENOLOGY,
     "land_cover": LAND_COVER,
     "aoi_shapes": AOI_SHAPES,

@@ -49,6 +49,10 @@ class Tables:
     def daily_rasters(self) -> DataFrame:
         return self._read("daily_rasters")
 
+    @cached_property
+    def daily_et(self) -> DataFrame:
+        return self._read("daily_et")
+
     @cached_property
     def phenology(self) -> DataFrame:
         return self._read("phenology")

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["grids", "images", "season_rasters", "daily_rasters", "phenology", "land_cover", "aoi_shapes",
+TABLES = ["grids", "images", "season_rasters", "daily_rasters", "daily_et", "phenology", "land_cover", "aoi_shapes",
           "run_requests"]
 
 
