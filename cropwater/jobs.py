@@ -9,6 +9,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -379,25 +380,27 @@ def per_feature_trend_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # --- stores, incremental jobs and exports ---------------------------------------
 
+def _state(spark: SparkSession, root: str, name: str) -> str:
+    """A job's state folder for one input folder: the same after a restart."""
+    return work_path(spark, f"{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}", unique=False)
+
+
 def upsert_season_rasters(spark: SparkSession, root: str) -> DataFrame:
-    """Merge seasonal deliveries year of load by year of load into a clean store."""
+    """Merge seasonal deliveries year of load by year of load into a clean table.  A restarted job
+    goes on where it stopped, and rows that have arrived since are merged."""
     from cropwater.plans.upsert import upsert_season_batches
     inp = Inputs(spark, root)
     return upsert_season_batches(spark, inp.tables.season_rasters, inp.tables.grids, inp.catalog,
-                                 work_path(spark, "upsert_season_rasters"))
-
+                                 _state(spark, root, "upsert_season_rasters"))
 
-def upsert_daily_rasters(spark: SparkSession, root: str, batches_per_commit: int = 12) -> DataFrame:
-    """Merge daily deliveries month of load by month of load into a clean store.
 
-    Starting from an empty store the whole history is a backlog of monthly
-    batches; up to a year of them are merged per table rewrite (the result
-    is the same as one at a time, each month is still logged).
-    """
+def upsert_daily_rasters(spark: SparkSession, root: str) -> DataFrame:
+    """Merge daily deliveries month of load by month of load into a clean table.  A restarted job
+    goes on where it stopped, and rows that have arrived since are merged."""
     from cropwater.plans.upsert import upsert_daily_batches
     inp = Inputs(spark, root)
     return upsert_daily_batches(spark, inp.tables.daily_rasters, inp.tables.grids,
-                                work_path(spark, "upsert_daily_rasters"), batches_per_commit)
+                                _state(spark, root, "upsert_daily_rasters"))
 
 
 def refresh_seasonal_cube(spark: SparkSession, root: str, cut: str = "2016-01-01T00:00:00Z") -> DataFrame:

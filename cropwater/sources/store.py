@@ -1,4 +1,4 @@
-"""Parquet stores: plain writes, keyed latest-wins merges and batch logs.
+"""Parquet stores: plain writes, and keyed latest-wins merges.
 
 A store is a Parquet folder partitioned by a coarse column (for example the
 year of a season or the month of a day).  A merge rewrites only the
@@ -6,9 +6,7 @@ partitions the batch touches (dynamic partition overwrite), so a batch's cost
 is its own size plus the partitions it lands in, not the whole table.
 
 Merges are idempotent: a stored row is replaced only by a row with a later
-``loaded_at``, so re-applying a batch changes nothing.  The batch log
-records each applied batch after its merge commits; a restarted job resumes
-at the first batch not in the log.
+``loaded_at``, so re-applying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -57,6 +55,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system its path names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None
                          ) -> DataFrame | None:
     """Read a committed Parquet folder, or None when nothing has been written yet."""

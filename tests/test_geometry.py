@@ -104,3 +104,16 @@ def test_identical_copies_do_not_double_area(spark):
     feats = spark.createDataFrame([(1, 7, "a", "G", None, ring), (2, 7, "b", "G", None, ring)], AOI_SHAPES)
     area = zone_area(feats).collect()[0]["area_m2"]
     assert area == pytest.approx(_rect_area(0.0, 1.0, 1.0, 0.0), rel=1e-9)
+
+
+def test_area_of_circles_with_unrounded_coordinates(spark):
+    """Latitudes of a computed circle can differ in the last bit only."""
+    rows, radius = [], 0.01
+    for n in range(5):
+        x, y = 30.1 + n + 0.0123456789 * n, 10.2 + 0.0987654321 * n
+        ring = [(x + radius * math.cos(2 * math.pi * i / 36), y + radius * math.sin(2 * math.pi * i / 36)) for i in range(36)]
+        rows += [(2 * n, n, [[*ring, ring[0]]]), (2 * n + 1, n, [[*ring, ring[0]]])]
+    shapes = spark.createDataFrame(rows, "feature_id long, aoi_id long, rings array<array<struct<lon: double, lat: double>>>")
+    polygon = 18 * math.sin(2 * math.pi / 36) * math.radians(radius) ** 2 * EARTH_RADIUS_M**2
+    for row in zone_area(shapes).collect():
+        assert row.area_m2 == pytest.approx(polygon * math.cos(math.radians(10.2 + 0.0987654321 * row.aoi_id)), rel=1e-4)

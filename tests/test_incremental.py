@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cropwater import jobs
 from cropwater.inputs import Inputs
-from cropwater.plans.upsert import upsert_season_batches
-from cropwater.sources.store import applied_batches
+from cropwater.plans.upsert import VersionedTable
 from cropwater.streaming.ingest import stream_season_ingest
 
 
@@ -16,20 +17,32 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_upsert_resumes_and_reruns_are_noops(spark, small):
-    inp = Inputs(spark, small)
-    raw, grids, catalog = inp.tables.season_rasters, inp.tables.grids, inp.catalog
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    years = sorted(r[0] for r in raw.select(F.year("loaded_at")).distinct().collect())
-    first = raw.where(F.year("loaded_at") <= years[len(years) // 2])
-    upsert_season_batches(spark, first, grids, catalog, state)          # stopped half-way
-    done_before = applied_batches(spark, f"{state}/batches")
-    full = upsert_season_batches(spark, raw, grids, catalog, state)     # resumed
-    assert applied_batches(spark, f"{state}/batches") - done_before
-    expected = _rows(inp.season_clean)
-    assert _rows(full) == expected
-    again = upsert_season_batches(spark, raw, grids, catalog, state)    # everything applied: no-op
-    assert _rows(again) == expected
+def test_upserts_resume_and_take_late_rows(spark, small, tmp_path, monkeypatch):
+    """The job stops after some batches, starts again, and later finds more rows of a merged batch."""
+    raw = Inputs(spark, small).tables.season_rasters
+    folder, years = str(tmp_path / "extract"), []
+    for name in ("grids", "images"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    late = (F.col("x") + F.col("y")) % 5 == 0
+    raw.where(~late).write.parquet(f"{folder}/season_rasters.parquet")
+    commit = VersionedTable.commit
+
+    def stops_in_the_fourth(self, rows, batch, delivered, parts):
+        years.append(batch)
+        if len(years) == 4:
+            raise InterruptedError
+        commit(self, rows, batch, delivered, parts)
+
+    monkeypatch.setattr(VersionedTable, "commit", stops_in_the_fourth)
+    with pytest.raises(InterruptedError):
+        jobs.upsert_season_rasters(spark, folder)
+    jobs.upsert_season_rasters(spark, folder)
+    assert len(set(years)) == len(years) - 1 and years[3] == years[4], "merged years aren't merged again"
+    raw.where(late).write.mode("append").parquet(f"{folder}/season_rasters.parquet")
+    expected = _rows(Inputs(spark, small).season_clean)
+    assert _rows(jobs.upsert_season_rasters(spark, folder)) == expected
+    merges = len(years)
+    assert _rows(jobs.upsert_season_rasters(spark, folder)) == expected and len(years) == merges
 
 
 def test_stream_restart_gives_the_same_table(spark, small):

@@ -59,6 +59,10 @@ STATEMENTS = {
     "stream_season_totals": "season_totals",
     "refresh_seasonal_cube": "seasonal_cube",
     "stream_productivity_report": "productivity_report",
+    "yearly_wp_by_base": "yearly_wp_by_base",
+    "productivity_by_land_cover": "productivity_by_land_cover",
+    "season_anomalies": "season_anomalies",
+    "monthly_water_balance": "monthly_water_balance",
 }
 
 SLOW = {"upsert_season_rasters", "upsert_daily_rasters", "refresh_seasonal_cube", "stream_productivity_report"}

@@ -9,7 +9,7 @@ from cropwater.operators import trend, zones
 from cropwater.plans.export import trend_tiles
 from cropwater.sources.ingest import clean_aoi_shapes
 from cropwater.sources.schemas import AOI_SHAPES
-from cropwater.sources.tiles import tiles_to_cells
+from cropwater.sources.tiles import cells_to_tiles, tiles_to_cells
 
 
 def _ring(points):
@@ -73,3 +73,11 @@ def test_resampled_cells_take_the_native_cell_under_their_centre(spark, small):
         assert (r["trend_pct"], r["insignificant"], r["p_value"]) == (
             native["trend_pct"], native["insignificant"], native["p_value"])
     assert len({(r["aoi_id"], r["grid_id"], r["variable"], r["tx"], r["ty"]) for r in rows}) == len(rows)
+
+
+def test_full_tile_of_the_default_size(spark):
+    cells = spark.range(256 * 256).selectExpr("1 AS k", "int(id % 256) AS x", "int(id div 256) AS y", "double(id) AS value").where("value % 3 <> 0")
+    box = spark.createDataFrame([(1, 0, 255, 0, 299)], "k int, xmin int, xmax int, ymin int, ymax int")
+    tiles = {r.y0: r["values"] for r in cells_to_tiles(cells, box, ["k"], 256).collect()}
+    assert tiles[0] == [float(i) if i % 3 else None for i in range(256 * 256)]
+    assert tiles[256] == [None] * (256 * 44)
