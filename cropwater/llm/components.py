@@ -11,23 +11,27 @@ from cropwater.llm.tables import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of ``edges`` (long columns ``a``, ``b``) the smallest node it is linked to.
 
-    Each round points every node at the smallest of itself and its neighbours
-    and replaces both ends of every edge by what they point at.  The image of a
-    connected graph is connected and its smallest node never moves, so each
-    component shrinks to that node.  Neighbour minima combine before the
-    shuffle; no component is gathered anywhere.  Rounds grow with the logarithm
-    of the component size.  Returns ``node``, ``component``; nodes without an
-    edge to another node are absent, and an empty input gives an empty result.
+    Each round ranks the nodes at random, points every node at the lowest ranked
+    of itself and its neighbours and replaces both ends of every edge by what
+    they point at.  The image of a connected graph is connected and its highest
+    ranked node goes, so each component shrinks to one node.  As ranks are drawn
+    anew in each round, a constant share of the nodes goes whatever the graph's
+    shape, long chains included: rounds grow with the logarithm of the component
+    size.  Neighbour minima combine before the shuffle; no component is gathered
+    anywhere.  Returns ``node``, ``component``; nodes without an edge to another
+    node are absent, and an empty input gives an empty result.
     """
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     edges = stored(edges.where("a <> b").select(*ends).distinct(), "edges")
-    labels = None
+    labels, seed = None, 0
     while labels is None or not edges.isEmpty():
+        seed += 1
+        rank = lambda node: F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
         both = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
                                               F.struct(F.col("b").alias("node"), F.col("a").alias("near"))))
                             .alias("e")).select("e.*")
-        moves = stored(both.groupBy("node").agg(F.min("near").alias("to"))
-                       .select("node", F.least("node", "to").alias("to")), "moves")
+        moves = stored(both.groupBy("node").agg(F.min(rank("near")).alias("to"))
+                       .select("node", F.least(rank("node"), "to")["node"].alias("to")), "moves")
         if labels is None:
             labels = moves.select("node", F.col("to").alias("component"))
         else:
@@ -38,4 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
                        .where("to_a <> to_b")
                        .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
                        .distinct(), "edges")
-    return labels
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))

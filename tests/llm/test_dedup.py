@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from cropwater.llm import line_dedup, simhash
+from cropwater.llm import components, line_dedup, simhash
 from cropwater.llm.components import connected_components
-from cropwater.llm.tables import bucket_cells
+from cropwater.llm.tables import bucket_cells, stored
 
 
 def components_of(nodes, linked):
@@ -41,6 +41,14 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_long_chain_in_order_takes_few_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "stored", lambda df, name: (tables.append(name), stored(df, name))[1])
+    chain = spark.range(400).selectExpr("id a", "id + 1 b")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+    assert tables.count("moves") <= 20
+
+
 def test_large_buckets_are_split_and_every_pair_meets(spark):
     members = spark.createDataFrame([(1, n) for n in range(57)] + [(2, 5)], "key int, member long")
     cells = {}
