@@ -19,12 +19,14 @@ MARKS = r"[#*$%&<>{}~^=\\]+|!{2,}|\?{2,}"
 # A line is navigation if separators make up more than this share of its words.
 MAX_SEPARATOR_SHARE = 0.2
 SEPARATORS = r"(?<!\S)(?:[|/•·»›→]|>+|::)(?!\S)"
-# Phrases of notices and page furniture, in lower case.
+# A line is boilerplate if it has a phrase of notices or page furniture for every so many words; prose may name one.
+WORDS_A_PHRASE = 25
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "uses cookies", "we use cookies", "privacy policy",
     "terms of use", "terms of service", "enable javascript", "click here", "read more", "share this",
     "sign up for our newsletter", "subscribe to our", "skip to content", "back to top", "lorem ipsum",
 )
+PHRASE = "(?i)" + "|".join(BOILERPLATE)
 
 
 def line_passes(line: Column) -> Column:
@@ -32,7 +34,7 @@ def line_passes(line: Column) -> Column:
     words = F.regexp_count(line, F.lit(WORD))
     return ((F.regexp_count(line, F.lit(MARKS)) <= words * MAX_MARK_SHARE)
             & (F.regexp_count(line, F.lit(SEPARATORS)) <= words * MAX_SEPARATOR_SHARE)
-            & ~line.rlike("(?i)" + "|".join(BOILERPLATE)))
+            & (~line.rlike(PHRASE) | (F.regexp_count(line, F.lit(PHRASE)) * WORDS_A_PHRASE < words)))
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:

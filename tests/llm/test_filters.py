@@ -37,6 +37,13 @@ def test_failing_lines_go_and_lost_documents_with_them(spark, prose):
     assert quality.clean(table.limit(0)).count() == 0
 
 
+def test_prose_may_name_a_phrase_of_notices(spark, prose):
+    line = prose(4).replace("\n", " ") + " You can read more about it there."
+    assert len(line.split()) > quality.WORDS_A_PHRASE
+    rows = quality.clean(spark.createDataFrame([(1, line), (2, "Read more about our privacy policy, it is only ten words.")], "doc_id long, text string"))
+    assert [r.doc_id for r in rows.collect()] == [1]
+
+
 def test_quality_agrees_with_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     judged = quality.assess(spark.read.parquet(f"{folder}/documents.parquet")).select("doc.doc_id", "kept")
