@@ -67,7 +67,8 @@ class Inputs:
     # --- derived ----------------------------------------------------------
     @cached_property
     def year_range(self) -> DataFrame:
-        return wp_year_range(self.tables.images)
+        """Each grid's analysis period, with the grid's height."""
+        return wp_year_range(self.tables.images).join(self.tables.grids.select("grid_id", "n_rows"), "grid_id")
 
     @cached_property
     def pairs(self) -> DataFrame:

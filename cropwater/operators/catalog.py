@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropwater.functions.calendar import utc_date, utc_year
+from cropwater.operators.grid import join_grids
 
 
 def catalog_time_range(images: DataFrame) -> DataFrame:
@@ -40,12 +41,11 @@ def _coverage(df: DataFrame, source: str, variable: Column, key: list[str], noda
         copies = copies.withColumn("superseded", (F.col("loaded_at") < later).cast("int"))
     else:
         copies = copies.withColumn("superseded", F.lit(0))
-    g = grids.select("grid_id", "n_cols", "n_rows", F.lit(1).alias("_g"))
-    flagged = (copies.withColumn("variable_", variable)
-               .join(g, "grid_id", "left")
+    g = grids.select("grid_id", "n_rows", "n_cols", F.col("n_rows").alias("height"), F.lit(1).alias("_g"))
+    flagged = (join_grids(copies.withColumn("variable_", variable), g)
                .join(image_keys.withColumn("_img", F.lit(1)), image_on, "left"))
     outside = (F.col("_g").isNull() | (F.col("x") < 0) | (F.col("y") < 0) | (F.col("x") >= F.col("n_cols"))
-               | (F.col("y") >= F.col("n_rows")))
+               | (F.col("y") >= F.col("height")))
     n = F.col("copies")
     return (flagged.groupBy("grid_id", F.col("variable_").alias("variable"))
             .agg(F.sum(n).alias("rows"), F.sum(n - 1).alias("repeated"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropwater.operators.grid import with_cell_area
+from cropwater.operators.grid import join_grids, with_cell_area
 from cropwater.operators.landcover import apply_mask
 
 CELL = ["grid_id", "x", "y"]
@@ -74,7 +74,8 @@ def seasonal_cube(season_clean: DataFrame, totals: DataFrame | None, grids: Data
 def yearly_cube(cube: DataFrame, year_range: DataFrame) -> DataFrame:
     """Roll seasons up to years per cell; yearly WP is a ratio of yearly sums.
 
-    ``year_range`` gives each grid's analysis period (first_year, last_year).
+    ``year_range`` gives each grid's analysis period (first_year, last_year)
+    and height (n_rows).
     The yearly area is the median of the valid seasonal areas; with at most
     two seasons a year that is their mean, which keeps the aggregate a
     codegen'd hash aggregate instead of a buffered percentile.
@@ -82,8 +83,8 @@ def yearly_cube(cube: DataFrame, year_range: DataFrame) -> DataFrame:
     yearly = (cube.groupBy(*YEAR_CELL)
               .agg(F.sum("agbp").alias("agbp"), F.sum("et").alias("et"), F.sum("p").alias("p"),
                    F.sum("et0").alias("et0"), F.avg("area_m2").alias("area_m2")))
-    period = year_range.select("grid_id", "first_year", "last_year")
-    return (yearly.join(period, "grid_id")
+    period = year_range.select("grid_id", "n_rows", "first_year", "last_year")
+    return (join_grids(yearly, period, how="inner")
             .where(F.col("year").between(F.col("first_year"), F.col("last_year")))
             .select(*YEAR_CELL, "agbp", "et", "p", "et0", "area_m2",
                     F.try_divide(F.col("agbp"), F.col("et") * 10.0).alias("wp")))

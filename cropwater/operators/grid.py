@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropwater.functions.geo import cell_area_m2, cell_centre_lat, cell_centre_lon
 
 
+# Rows of cells that a grid's geometry is repeated for.
+BAND_ROWS = 64
+
+
+def join_grids(cells: DataFrame, per_grid: DataFrame, on: Sequence[str] = ("grid_id",), how: str = "left") -> DataFrame:
+    """Join rows of cells to a table about their grids without gathering a large grid in one task.
+
+    ``per_grid`` has the columns ``on`` and ``n_rows``, the grid's height.  It
+    gets one copy for each band of rows, and the join is by grid and band, so a
+    grid's cells spread over as many tasks as it has bands.  ``n_rows`` itself is
+    not joined.  Cells above the grid count as its first band; cells in no band
+    match nothing.
+    """
+    last = F.floor((F.greatest(F.col("n_rows"), F.lit(1)) - 1) / BAND_ROWS)
+    bands = per_grid.withColumn("_band", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("n_rows")
+    band = F.coalesce(F.greatest(F.floor(F.col("y") / BAND_ROWS), F.lit(0)), F.lit(0)).cast("long")
+    return cells.withColumn("_band", band).join(bands, [*on, "_band"], how).drop("_band")
+
+
 def grid_rows(grids: DataFrame) -> DataFrame:
     """One row per (grid, y); spread over the cluster before cells are generated.
 
@@ -37,10 +58,10 @@ def cell_geometry(grids: DataFrame) -> DataFrame:
 
 
 def with_cell_area(df: DataFrame, grids: DataFrame, name: str = "cell_area_m2") -> DataFrame:
-    """Attach each row's cell area, computed from its grid row (a join on grid_id)."""
-    g = grids.select("grid_id", F.col("lat0").alias("_lat0"), F.col("dx").alias("_dx"),
+    """Attach each row's cell area, computed from its grid's geometry."""
+    g = grids.select("grid_id", "n_rows", F.col("lat0").alias("_lat0"), F.col("dx").alias("_dx"),
                      F.col("dy").alias("_dy"))
-    return (df.join(g, "grid_id", "left")
+    return (join_grids(df, g)
             .withColumn(name, cell_area_m2(F.col("_lat0"), F.col("_dx"), F.col("_dy"), F.col("y")))
             .drop("_lat0", "_dx", "_dy"))
 
@@ -66,9 +87,9 @@ def coarse_cell(df: DataFrame, pairs: DataFrame) -> DataFrame:
     ``df`` must carry ``grid_id, x, y`` of a fine grid.  x1, y1 are NULL when
     the extract has no coarse grid or the centre falls outside it.
     """
-    p = pairs.select("grid_id", "lon0", "lat0", "dx", "dy", "l1_grid_id", "l1_lon0", "l1_lat0",
+    p = pairs.select("grid_id", "n_rows", "lon0", "lat0", "dx", "dy", "l1_grid_id", "l1_lon0", "l1_lat0",
                      "l1_dx", "l1_dy", "l1_n_cols", "l1_n_rows")
-    j = df.join(p, "grid_id", "left")
+    j = join_grids(df, p)
     lon = cell_centre_lon(F.col("lon0"), F.col("dx"), F.col("x"))
     lat = cell_centre_lat(F.col("lat0"), F.col("dy"), F.col("y"))
     x1 = F.floor((lon - F.col("l1_lon0")) / F.col("l1_dx")).cast("int")

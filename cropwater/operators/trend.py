@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropwater.functions.stats import pearson_r, t_test_p_value
+from cropwater.operators.grid import join_grids
 
 TREND_VARIABLES = {"AGBP": "agbp", "ET": "et", "WP": "wp"}
 ALPHA = 0.1
@@ -38,7 +39,7 @@ def pixel_trend(yearly: DataFrame, year_range: DataFrame) -> DataFrame:
             F.regr_sxy(v, y).alias(f"{col}_sxy"),
             F.max(F.when(F.col("year") == F.col("first_year"), v)).alias(f"{col}_base"),
         ]
-    fitted = (yearly.join(year_range.select("grid_id", "first_year"), "grid_id")
+    fitted = (join_grids(yearly, year_range.select("grid_id", "n_rows", "first_year"), how="inner")
               .groupBy(*CELL).agg(*aggs))
     stacked = fitted.select(*CELL, F.explode(F.array(*[
         F.struct(F.lit(var).alias("variable"), F.col(f"{c}_n").alias("n"), F.col(f"{c}_slope").alias("slope"),

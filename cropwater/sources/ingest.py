@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropwater.functions.calendar import PHENOLOGY_CODE, utc_year
+from cropwater.operators.grid import join_grids
 
 SEASON_VARIABLES = ("AGBP", "WP")
 DAILY_VARIABLES = ("P", "ET0")
@@ -56,6 +57,24 @@ def _cell_reason(variables: tuple[str, ...], extra: list[tuple[Column, str]] | N
     return reason
 
 
+def _split(raw: DataFrame, grids: DataFrame, variables: tuple[str, ...],
+           faults: list[tuple[Column, str]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows that name a known variable and a cell of a known grid, and all others with the reason.
+
+    Only the few rejected rows are joined to whole grids, to tell unknown grids from cells outside.
+    """
+    g = grids.select("grid_id", "n_rows", F.col("n_rows").alias("_n_rows"), F.col("n_cols").alias("_n_cols"))
+    placed = join_grids(raw, g)
+    sound = (F.col("variable").isin(*variables) & (F.col("x") >= 0) & (F.col("x") < F.col("_n_cols"))
+             & (F.col("y") >= 0) & (F.col("y") < F.col("_n_rows")))
+    for fault, _ in faults or []:
+        sound = sound & ~fault
+    sound = F.coalesce(sound, F.lit(False))
+    rejected = (_with_grid_check(placed.where(~sound).select(*raw.columns), grids)
+                .withColumn("reason", _cell_reason(variables, faults)))
+    return placed.where(sound).select(*raw.columns), rejected.select(*raw.columns, "reason")
+
+
 def current_catalog(images: DataFrame) -> DataFrame:
     """One current image per (grid_id, variable, code), AGBP multiplier corrected.
 
@@ -94,16 +113,14 @@ def clean_season_rasters(raw: DataFrame, grids: DataFrame, catalog: DataFrame
     the raw value is NULL, NaN or negative; WP is scaled by its catalog
     multiplier and AGBP by 1.0.
     """
-    checked = _with_grid_check(raw, grids).withColumn(
-        "reason", _cell_reason(SEASON_VARIABLES,
-                               [(~F.col("season").isin(1, 2) | F.col("season").isNull(), "bad season")]))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-    good = checked.where(F.col("reason").isNull()).select(*raw.columns)
+    good, quarantine = _split(raw, grids, SEASON_VARIABLES,
+                              [(~F.col("season").isin(1, 2) | F.col("season").isNull(), "bad season")])
     latest = latest_season_rows(good)
     mult = (catalog.where(F.col("variable").isin(*SEASON_VARIABLES))
             .groupBy("grid_id", "variable", "year", "season")
-            .agg(F.max("multiplier").alias("multiplier")))
-    clean = (latest.join(mult, ["grid_id", "variable", "year", "season"], "left")
+            .agg(F.max("multiplier").alias("multiplier"))
+            .join(grids.select("grid_id", "n_rows"), "grid_id"))
+    clean = (join_grids(latest, mult, ["grid_id", "variable", "year", "season"])
              .select(*SEASON_KEY,
                      (nodata_to_null(F.col("raw")) *
                       F.when(F.col("variable") == "AGBP", F.lit(AGBP_MULTIPLIER))
@@ -122,10 +139,7 @@ def daily_mm(raw: Column) -> Column:
 
 
 def validate_daily(raw: DataFrame, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    checked = _with_grid_check(raw, grids).withColumn("reason", _cell_reason(DAILY_VARIABLES))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*raw.columns, "reason")
-    good = checked.where(F.col("reason").isNull()).select(*raw.columns)
-    return good, quarantine
+    return _split(raw, grids, DAILY_VARIABLES)
 
 
 def clean_daily_rasters(raw: DataFrame, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
