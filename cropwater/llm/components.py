@@ -11,22 +11,21 @@ from cropwater.llm.tables import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of ``edges`` (long columns ``a``, ``b``) the smallest node it is linked to.
 
-    Each round ranks the nodes at random, points every node at the lowest ranked
-    of itself and its neighbours and replaces both ends of every edge by what
-    they point at.  The image of a connected graph is connected and its highest
-    ranked node goes, so each component shrinks to one node.  As ranks are drawn
-    anew in each round, a constant share of the nodes goes whatever the graph's
-    shape, long chains included: rounds grow with the logarithm of the component
-    size.  Neighbour minima combine before the shuffle; no component is gathered
-    anywhere.  Returns ``node``, ``component``; nodes without an edge to another
-    node are absent, and an empty input gives an empty result.
+    Nodes are ranked by a hash.  Each round points every node at the lowest
+    ranked of itself and its neighbours and replaces both ends of every edge by
+    what they point at.  The image of a connected graph is connected and its
+    highest ranked node goes, so each component shrinks to one node: a star in
+    two rounds, and a chain in few, since a hash leaves no long runs of falling
+    ranks, in whatever order the chain's numbers are.  Neighbour minima combine
+    before the shuffle; no component is gathered anywhere.  Returns ``node``,
+    ``component``; nodes without an edge to another node are absent, and an
+    empty input gives an empty result.
     """
+    rank = lambda node: F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     edges = stored(edges.where("a <> b").select(*ends).distinct(), "edges")
-    labels, seed = None, 0
+    labels = None
     while labels is None or not edges.isEmpty():
-        seed += 1
-        rank = lambda node: F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
         both = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
                                               F.struct(F.col("b").alias("node"), F.col("a").alias("near"))))
                             .alias("e")).select("e.*")

@@ -41,12 +41,13 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_a_long_chain_in_order_takes_few_rounds(spark, monkeypatch):
+def test_chains_and_stars_take_few_rounds(spark, monkeypatch):
     tables = []
     monkeypatch.setattr(components, "stored", lambda df, name: (tables.append(name), stored(df, name))[1])
-    chain = spark.range(400).selectExpr("id a", "id + 1 b")
-    assert {r.component for r in connected_components(chain).collect()} == {0}
-    assert tables.count("moves") <= 20
+    for edges, rounds in (("id a, id + 1 b", 10), ("200L a, id b", 2)):
+        tables.clear()
+        assert {r.component for r in connected_components(spark.range(400).selectExpr(*edges.split(", "))).collect()} == {0}
+        assert tables.count("moves") <= rounds
 
 
 def test_large_buckets_are_split_and_every_pair_meets(spark):
