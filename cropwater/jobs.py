@@ -409,7 +409,7 @@ def refresh_seasonal_cube(spark: SparkSession, root: str, cut: str = "2016-01-01
     from cropwater.plans.refresh import CubeStore
     from cropwater.plans.refresh import refresh_seasonal_cube as refresh
     inp = Inputs(spark, root)
-    store = CubeStore(spark, work_path(spark, "refresh_seasonal_cube"), inp.tables.grids, inp.catalog,
+    store = CubeStore(spark, _state(spark, root, "refresh_seasonal_cube"), inp.tables.grids, inp.catalog,
                       inp.windows, inp.pairs)
     cube = refresh(spark, store, inp.tables.season_rasters, inp.tables.daily_rasters, utc_timestamp(cut))
     return cube.select("grid_id", "x", "y", "year", "season", "agbp", "wp", "et", "p", "et0", "area_m2")
@@ -418,7 +418,7 @@ def refresh_seasonal_cube(spark: SparkSession, root: str, cut: str = "2016-01-01
 def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Run every valid current request once; reports go below the shared folder."""
     from cropwater.plans.requests import run_report_requests as run
-    state = work_path(spark, "run_report_requests")
+    state = _state(spark, root, "run_report_requests")
     return run(spark, Inputs(spark, root), state, output_root=f"{state}/outputs")
 
 
@@ -449,7 +449,7 @@ def stream_season_ingest(spark: SparkSession, root: str) -> DataFrame:
     restartable)."""
     from cropwater.streaming.ingest import stream_season_ingest as run
     inp = Inputs(spark, root)
-    return run(spark, root, inp.tables.grids, inp.catalog, work_path(spark, "stream_season_ingest"))
+    return run(spark, root, inp.tables.grids, inp.catalog, _state(spark, root, "stream_season_ingest"))
 
 
 def stream_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -457,18 +457,18 @@ def stream_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
     restartable)."""
     from cropwater.streaming.ingest import stream_daily_ingest as run
     inp = Inputs(spark, root)
-    return run(spark, root, inp.tables.grids, work_path(spark, "stream_daily_ingest"))
+    return run(spark, root, inp.tables.grids, _state(spark, root, "stream_daily_ingest"))
 
 
 def stream_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Season totals of P and ET0 kept current while daily deliveries stream in."""
     from cropwater.streaming.totals import stream_season_totals as run
     inp = Inputs(spark, root)
-    return run(spark, root, inp.tables.grids, inp.windows, inp.pairs, work_path(spark, "stream_season_totals"))
+    return run(spark, root, inp.tables.grids, inp.windows, inp.pairs, _state(spark, root, "stream_season_totals"))
 
 
 def stream_productivity_report(spark: SparkSession, root: str) -> DataFrame:
     """Every AOI's productivity report kept current while seasonal and daily deliveries stream in."""
     from cropwater.streaming.report import stream_productivity_report as run
     inp = Inputs(spark, root)
-    return run(spark, root, inp, work_path(spark, "stream_productivity_report"))
+    return run(spark, root, inp, _state(spark, root, "stream_productivity_report"))

@@ -1,9 +1,10 @@
 """Parquet stores: plain writes, and keyed latest-wins merges.
 
 A store is a Parquet folder partitioned by a coarse column (for example the
-year of a season or the month of a day).  A merge rewrites only the
-partitions the batch touches (dynamic partition overwrite), so a batch's cost
-is its own size plus the partitions it lands in, not the whole table.
+year of a season or the month of a day).  A merge writes new versions of only
+the partitions the batch touches, so a batch's cost is its own size plus the
+partitions it lands in, not the whole table.  One write to the store's log then
+makes them current: a job that stops earlier leaves the store as it was.
 
 Merges are idempotent: a stored row is replaced only by a row with a later
 ``loaded_at``, so re-applying a batch changes nothing.
@@ -14,11 +15,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMITS = "number long, batch string, delivered long, part string, version string"
+# The folder name that Spark gives a partition without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                   mode: str = "overwrite") -> None:
@@ -63,12 +67,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None
                          ) -> DataFrame | None:
-    """Read a committed Parquet folder, or None when nothing has been written yet."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
+    """Read a Parquet folder, or None when nothing has been written yet."""
+    if not path_exists(spark, path):
         return None
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_at") -> DataFrame:
@@ -81,29 +83,71 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str = "loaded_a
     return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+class VersionedTable:
+    """A partitioned Parquet table whose partitions change by commits."""
+
+    def __init__(self, spark: SparkSession, state: str, part_col: str):
+        self.spark, self.part_col = spark, part_col
+        self.root, self.log = f"{state}/table", f"{state}/commits"
+        rows = spark.read.schema(COMMITS).parquet(self.log).collect() if path_exists(spark, self.log) else []
+        self.number, self.versions, self.merged = 0, {}, {}
+        for row in sorted(rows, key=lambda r: r.number):
+            self._apply(*row)
+
+    def _apply(self, number: int, batch: str, delivered: int, part: str, version: str) -> None:
+        self.number, self.versions[part], self.merged[batch] = number, version, delivered
+
+    def read(self, schema, parts: list[str] | None = None) -> DataFrame | None:
+        """The current rows, of all partitions or of some; None if there are none."""
+        wanted = self.versions if parts is None else {p: v for p, v in self.versions.items() if p in parts}
+        folders = [f"{self.root}/{self.part_col}={NO_VALUE if part is None else part}/version={version}"
+                   for part, version in wanted.items()]
+        folders = [folder for folder in folders if path_exists(self.spark, folder)]
+        if not folders:
+            return None
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders).select(*schema.names)
+
+    def commit(self, rows: DataFrame, batch: str, delivered: int, parts: list[str] | None = None) -> None:
+        """Write ``rows`` as the new content of ``parts`` (None: of those it has rows for) and make it current."""
+        version = uuid.uuid4().hex
+        # Rebalancing puts a small partition into one file and splits a large one.
+        (rows.withColumn("version", F.lit(version)).hint("rebalance", F.col(self.part_col)).write.mode("append")
+         .partitionBy(self.part_col, "version").parquet(self.root))
+        if parts is None:
+            written = self.spark.read.schema(rows.withColumn("version", F.lit("")).schema).parquet(self.root)
+            parts = [r[0] for r in written.where(F.col("version") == version)
+                     .select(F.col(self.part_col).cast("string")).distinct().collect()]
+        entries = [(self.number + 1, batch, delivered, part, version) for part in parts]
+        self.spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("append").parquet(self.log)
+        for entry in entries:
+            self._apply(*entry)
+
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType, part_col: str) -> DataFrame:
+    """The current rows of the store at ``path``; none before its first commit."""
+    rows = VersionedTable(spark, path, part_col).read(schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def parts_of(df: DataFrame, part_col: str) -> list[str]:
+    """Partitions (calendar periods, so few) that ``df`` has rows for."""
+    return [r[0] for r in df.select(F.col(part_col).cast("string")).distinct().collect()]
+
+
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], part_col: str,
-                 order_col: str = "loaded_at", parts: Sequence | None = None) -> None:
+                 order_col: str = "loaded_at") -> None:
     """Merge ``batch`` into the store at ``path``; later ``order_col`` wins per key.
 
-    Only partitions (values of ``part_col``) present in the batch are read
-    and rewritten; pass ``parts`` when the caller already knows them.  The
-    merged partitions are staged to a fresh folder first, because Spark
-    cannot overwrite a path it is reading from.
+    Only partitions (values of ``part_col``) present in the batch are read and
+    written anew.
     """
-    batch = latest_by_key(batch, keys, order_col)
-    if parts is None:
-        parts = [r[0] for r in batch.select(part_col).distinct().collect()]
+    parts = parts_of(batch, part_col)
     if not parts:
         return
-    stored = read_parquet_or_none(spark, path, batch.schema)
-    merged = batch
-    if stored is not None:
-        old = stored.where(F.col(part_col).isin(parts))
-        merged = latest_by_key(old.unionByName(batch), keys, order_col)
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(part_col).parquet(staging)
-    (spark.read.schema(batch.schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+    table = VersionedTable(spark, path, part_col)
+    stored = table.read(batch.schema, parts)
+    merged = batch if stored is None else stored.unionByName(batch)
+    table.commit(latest_by_key(merged, keys, order_col), "merge", 0, parts)
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, affected: DataFrame, keys: Sequence[str],
@@ -112,21 +156,18 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, affected: Data
 
     ``rows`` holds the recomputed rows of the affected keys (keys missing
     from ``rows`` are deleted).  Only partitions holding affected keys are
-    rewritten, through a staging folder.
+    written anew.
     """
-    parts = [r[0] for r in affected.select(part_col).distinct().collect()]
+    parts = parts_of(affected, part_col)
     if not parts:
         return
-    stored = read_parquet_or_none(spark, path, schema)
-    merged = rows.select(*schema.fieldNames())
+    table = VersionedTable(spark, path, part_col)
+    stored = table.read(schema, parts)
+    merged = rows.select(*schema.names)
     if stored is not None:
-        kept = (stored.where(F.col(part_col).isin(parts))
-                .join(affected.select(*keys).distinct(), list(keys), "left_anti"))
-        merged = kept.select(*schema.fieldNames()).unionByName(merged)
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(part_col).parquet(staging)
-    (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
+        kept = stored.join(affected.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.select(*schema.names).unionByName(merged)
+    table.commit(merged, "replace", 0, parts)
 
 
 LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),

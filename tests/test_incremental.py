@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cropwater import jobs
 from cropwater.inputs import Inputs
-from cropwater.plans.upsert import VersionedTable
+from cropwater.sources.store import VersionedTable, merge_latest, read_store
 from cropwater.streaming.ingest import stream_season_ingest
 
 
@@ -58,7 +58,7 @@ def test_stream_totals_over_many_micro_batches(spark, small):
     from cropwater.operators.seasons import season_totals
     from cropwater.sources.tables import read_table
     from cropwater.streaming.ingest import read_stream
-    from cropwater.streaming.totals import totals_batch_updater
+    from cropwater.streaming.totals import read_totals, totals_batch_updater
     from cropwater.sources.schemas import DAILY_RASTERS
 
     inp = Inputs(spark, small)
@@ -75,7 +75,43 @@ def test_stream_totals_over_many_micro_batches(spark, small):
              .foreachBatch(totals_batch_updater(spark, state, inp.tables.grids, inp.windows, inp.pairs))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    got = spark.read.parquet(f"{state}/totals").select("grid_id", "x", "y", "year", "season", "variable",
-                                                        "total_mm", "n_days")
+    got = read_totals(spark, state)
     want = season_totals(inp.windows, inp.daily_latest, inp.pairs)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_registered_jobs_keep_their_state_and_take_new_rows(spark, small, tmp_path):
+    """The refreshed cube and the season stream run, get more files, and run again."""
+    folder = str(tmp_path / "extract")
+    tables = Inputs(spark, small).tables
+    for name in ("grids", "images", "phenology"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    early = F.col("loaded_at") < "2017-01-01"
+    for name in ("season_rasters", "daily_rasters"):
+        getattr(tables, name).where(early).write.parquet(f"{folder}/{name}.parquet")
+    assert _rows(jobs.refresh_seasonal_cube(spark, folder)) == _rows(jobs.seasonal_cube(spark, folder))
+    for name in ("season_rasters", "daily_rasters"):
+        getattr(tables, name).where(~early).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    expected = _rows(jobs.seasonal_cube(spark, folder))
+    assert _rows(jobs.refresh_seasonal_cube(spark, folder)) == expected
+    assert _rows(jobs.refresh_seasonal_cube(spark, folder)) == expected
+
+
+def test_a_merge_that_stops_loses_no_row(spark, tmp_path, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(r, "k int, year int, v string, loaded_at int")
+    path, schema = str(tmp_path / "store"), rows((0, 0, "", 0)).schema
+    read = lambda: _rows(read_store(spark, path, schema, "year"))
+    merge_latest(spark, path, rows((1, 2010, "a", 1), (2, 2011, "b", 1)), ["k"], "year")
+    before = read()
+    batch = rows((1, 2010, "c", 2))
+
+    def stops(*args, **kwargs):
+        raise InterruptedError
+
+    monkeypatch.setattr(type(spark), "createDataFrame", stops)
+    with pytest.raises(InterruptedError):
+        merge_latest(spark, path, batch, ["k"], "year")
+    monkeypatch.undo()
+    assert read() == before == [(1, 2010, "a", 1), (2, 2011, "b", 1)]
+    merge_latest(spark, path, batch, ["k"], "year")
+    assert read() == [(1, 2010, "c", 2), (2, 2011, "b", 1)]
