@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropwater.llm import decontaminate, html_text, licenses, line_dedup, mixing, quality, simhash, token_counts, url_filter
+from cropwater.llm import (decontaminate, embedding_dedup, html_text, licenses, line_dedup, mixing, quality, simhash,
+                           token_counts, url_filter, whitening)
 from cropwater.llm.tables import read_table
 
 
@@ -63,3 +64,17 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without lines that near-duplicate an earlier one."""
     return line_dedup.without_duplicate_lines(read_table(spark, folder, "documents")).select(
         "doc.doc_id", F.col("clean_text").alias("text"), "n_lines", "n_dropped")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those with its label."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every embedding.
+
+    ``deviation`` is null where it doesn't fit a long integer.
+    """
+    return whitening.whiten(read_table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
