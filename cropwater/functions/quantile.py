@@ -12,6 +12,7 @@ passes that keep every intermediate small:
    and max.
 2. Every row outside the interval only adds to a count of values below
    ``lo`` (combined map-side); rows inside are counted per distinct value.
+   Rows meet their group's interval in many tasks, so a large group spreads.
    The few candidates per group (about ``8 k / accuracy`` ranks, ties
    merged into counts) are then walked in order to pick the two ranks.
 
@@ -27,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropwater.functions.spread import join_groups, part_of
+
 ACCURACY = 100_000
 MARGIN = 4.0
 
@@ -75,16 +78,16 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     keys = list(keys)
     if bounds is None:
         bounds = df.groupBy(*keys).agg(*bound_aggregates(measures, q, accuracy, tag))
-    long = df.select(*keys, F.explode(F.array(*[
+    long = df.select(*keys, part_of(df).alias("_part"), F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]))
-        .alias("_m")).select(*keys, "_m.measure", "_m.v").where(F.col("v").isNotNull())
+        .alias("_m")).select(*keys, "_part", "_m.measure", "_m.v").where(F.col("v").isNotNull())
     gk = keys + ["measure"]
     bounds = bounds.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"_k{tag}_{m}").alias("k"), F.col(f"_lo{tag}_{m}").alias("lo"),
                  F.col(f"_hi{tag}_{m}").alias("hi")) for m in measures])).alias("_b")) \
         .select(*keys, "_b.*").where(F.col("k") > 0)
     inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    tallied = (long.join(bounds, gk)
+    tallied = (join_groups(long, bounds, gk)
                .groupBy(*gk, F.when(inside, F.col("v")).alias("cv"))
                .agg(F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
                     F.count(F.when(inside, 1)).alias("c")))

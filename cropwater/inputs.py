@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropwater.operators.clip import ZoneTables
 from cropwater.operators.cube import seasonal_cube, yearly_cube
 from cropwater.operators.grid import grid_pairs
 from cropwater.operators.landcover import landcover_mask
@@ -27,12 +28,25 @@ from cropwater.sources.tables import Tables
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None):
         self.spark = spark
         self.root = root
-        self.tables = Tables(spark, root)
+        self.tables = Tables(spark, root) if tables is None else tables
         self._stored: dict = {}
 
+    def for_zones(self, features: DataFrame | None = None) -> Inputs:
+        """The same inputs, with rasters pruned to the blocks of cells that AOIs touch.
+
+        ``features`` chooses the features whose cells count; by default all do.
+        Feature cells are stored, since all that follows reads them.
+        """
+        cells = rasterize_features(self.features if features is None else features, self.tables.grids)
+        cells = write_and_read(self.spark, cells, work_path(self.spark, "feature_cells"))
+        pruned = Inputs(self.spark, self.root, ZoneTables(self.tables, cells))
+        pruned.feature_cells = cells.select("feature_id", "grid_id", "x", "y")
+        pruned.zone_cells = cells.select("aoi_id", "grid_id", "x", "y").distinct()
+        return pruned
+
     # --- cleaned tables ---------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:

@@ -242,12 +242,12 @@ def _trend_map(inp: Inputs, classes=None, alpha: float = trend.ALPHA, drop_zero:
 def trend_map(spark: SparkSession, root: str, alpha: float = trend.ALPHA, drop_zero: bool = True) -> DataFrame:
     """Per AOI cell: significant non-zero relative trends, and a flag where the trend is not
     significant."""
-    return _trend_map(Inputs(spark, root), None, alpha, drop_zero)
+    return _trend_map(Inputs(spark, root).for_zones(), None, alpha, drop_zero)
 
 
 def cropland_trend_map(spark: SparkSession, root: str, alpha: float = trend.ALPHA, drop_zero: bool = True) -> DataFrame:
     """Trend maps with every input restricted to 2013 cropland (classes 41 and 42)."""
-    return _trend_map(Inputs(spark, root), CROPLAND, alpha, drop_zero)
+    return _trend_map(Inputs(spark, root).for_zones(), CROPLAND, alpha, drop_zero)
 
 
 def _trend_histogram(inp: Inputs) -> DataFrame:
@@ -258,7 +258,7 @@ def _trend_histogram(inp: Inputs) -> DataFrame:
 def trend_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of significant relative trends per AOI and variable, in hectares, split into
     falling and rising."""
-    return _trend_histogram(Inputs(spark, root))
+    return _trend_histogram(Inputs(spark, root).for_zones())
 
 
 def _zonal_yearly_means(inp: Inputs) -> DataFrame:
@@ -270,7 +270,7 @@ def _zonal_yearly_means(inp: Inputs) -> DataFrame:
 def series_regression(spark: SparkSession, root: str) -> DataFrame:
     """Regression of each AOI's yearly mean biomass, ET and WP on year, with fits one year beyond
     each end."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     return trend.series_regression(_zonal_yearly_means(inp))
 
 
@@ -278,7 +278,7 @@ def trend_summary(spark: SparkSession, root: str, mask_classes: Sequence[int] |
     """The whole trend analysis per AOI: writes trend maps, histograms, the report and regressions,
     and returns one summary line per AOI and variable."""
     from cropwater.plans.summary import trend_summary as summary
-    return summary(spark, Inputs(spark, root), work_path(spark, "trend_summary"), mask_classes)
+    return summary(spark, Inputs(spark, root).for_zones(), work_path(spark, "trend_summary"), mask_classes)
 
 
 # --- zonal statistics and reports ---------------------------------------------
@@ -286,20 +286,20 @@ def trend_summary(spark: SparkSession, root: str, mask_classes: Sequence[int] |
 def zonal_series(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """Seasonal AOI statistics: valid area, mean and exact 95th percentile of biomass and WP, mean
     ET, P and ET0."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     return zonal.zonal_series(inp.stored_cube(mask_classes), inp.zone_cells)
 
 
 def approx_zonal_p95(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal AOI statistics with one-pass approximate 95th percentiles (rank error well under
     1%)."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     return zonal.zonal_series(inp.stored_cube(), inp.zone_cells, approx=True)
 
 
 def zonal_series_yearly(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None) -> DataFrame:
     """Yearly AOI statistics computed from the per-cell yearly cube."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     return zonal.zonal_series_yearly(yearly_cube_op(inp.stored_cube(mask_classes), inp.year_range), inp.zone_cells)
 
 
@@ -315,7 +315,7 @@ def _report(inp: Inputs, classes=None, years_only: bool = False, zone_cells: Dat
 def productivity_report(spark: SparkSession, root: str, mask_classes: Sequence[int] | None = None,
                         years_only: bool = False) -> DataFrame:
     """The report for every AOI, written per AOI and returned ordered."""
-    rep = _report(Inputs(spark, root), mask_classes, years_only, ordered=False)
+    rep = _report(Inputs(spark, root).for_zones(), mask_classes, years_only, ordered=False)
     out = work_path(spark, "productivity_report")
     ordered = rep.repartition("aoi_id").sortWithinPartitions("aoi_id", "year", "season")
     return write_and_read(spark, ordered, out, ["aoi_id"]).orderBy("aoi_id", "year", "season")
@@ -323,18 +323,18 @@ def productivity_report(spark: SparkSession, root: str, mask_classes: Sequence[i
 
 def yearly_report(spark: SparkSession, root: str) -> DataFrame:
     """The productivity report's yearly rows only (season 0)."""
-    return _report(Inputs(spark, root), years_only=True)
+    return _report(Inputs(spark, root).for_zones(), years_only=True)
 
 
 def cropland_report(spark: SparkSession, root: str) -> DataFrame:
     """The productivity report over 2013 cropland only (classes 41 and 42), every input masked."""
-    return _report(Inputs(spark, root), CROPLAND)
+    return _report(Inputs(spark, root).for_zones(), CROPLAND)
 
 
 def feature_productivity_report(spark: SparkSession, root: str) -> DataFrame:
     """The productivity report with every feature (for example each irrigated pivot) as its own
     zone."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     return _report(inp, zone_cells=inp.feature_cells, zone_key="feature_id")
 
 
@@ -355,19 +355,19 @@ def productivity_by_land_cover(spark: SparkSession, root: str) -> DataFrame:
 def season_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """How far each AOI's season or year departs from its own long-term mean, to spot droughts and
     crop failures."""
-    return insight.season_anomalies(_report(Inputs(spark, root), ordered=False))
+    return insight.season_anomalies(_report(Inputs(spark, root).for_zones(), ordered=False))
 
 
 def monthly_water_balance(spark: SparkSession, root: str) -> DataFrame:
     """Monthly precipitation minus actual ET per AOI, to see water stress within the season."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     return insight.monthly_water_balance(inp.zone_cells, inp.pairs, inp.tables.daily_rasters, inp.tables.daily_et)
 
 
 def per_feature_trend_summary(spark: SparkSession, root: str) -> DataFrame:
     """The trend summary with every feature (for example each irrigated pivot) as its own zone."""
     from cropwater.plans.summary import summarize
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     cells = inp.feature_cells.withColumnRenamed("feature_id", "aoi_id")
     yearly = write_and_read(spark, inp.yearly(with_daily=False), work_path(spark, "yearly"))
     tmap = write_and_read(spark, trend.trend_map(trend.pixel_trend(yearly, inp.year_range), cells),
@@ -425,18 +425,18 @@ def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
 def export_tiles(spark: SparkSession, root: str, tile: int = 256) -> DataFrame:
     """Trend maps as dense 256 x 256 tiles, written per AOI."""
     from cropwater.plans.export import trend_tiles
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     extent = zones.raster_extent(inp.zone_cells, inp.tables.grids)
     tiles = trend_tiles(_trend_map(inp), extent, tile)
     out = work_path(spark, "export_tiles")
-    return write_and_read(spark, tiles.select("aoi_id", "variable", "band", "x0", "y0", "width", "height", "values"),
-                          out, ["aoi_id"])
+    tiles = tiles.select("aoi_id", "variable", "band", "x0", "y0", "width", "height", "values")
+    return write_and_read(spark, tiles.hint("rebalance", F.col("aoi_id")), out, ["aoi_id"])
 
 
 def resample_trend_map(spark: SparkSession, root: str) -> DataFrame:
     """Trend maps re-evaluated at each AOI's adaptive export resolution."""
     from cropwater.plans.export import resample_trend_map as resample
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root).for_zones()
     extent = zones.raster_extent(inp.zone_cells, inp.tables.grids)
     scale = zones.adaptive_scale(zones.zone_area(inp.features), inp.features, inp.tables.grids)
     return resample(_trend_map(inp), extent, scale, inp.tables.grids)

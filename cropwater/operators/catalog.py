@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cropwater.functions.calendar import utc_date, utc_year
 from cropwater.operators.grid import join_grids
 
+# Marks a dekad index without data.
+PHENOLOGY_NODATA = 255
+
 
 def catalog_time_range(images: DataFrame) -> DataFrame:
     """First and last image time (and UTC year) per grid and variable; distinct codes."""
@@ -79,7 +82,8 @@ def raster_coverage_check(season_rasters: DataFrame, daily_rasters: DataFrame, p
                       ["grid_id", "variable", "x", "y", "day"], _bad_double(F.col("value")),
                       grids, daily_keys, ["grid_id", "variable", "day"])
     phen = _coverage(phenology, "phenology", F.lit("PHEN"), ["grid_id", "x", "y", "code"],
-                     F.col("value").isNull() | (F.col("value") < 0), grids, phen_keys, ["grid_id", "code"])
+                     F.col("value").isNull() | (F.col("value") < 0) | (F.col("value") == PHENOLOGY_NODATA), grids, phen_keys,
+                     ["grid_id", "code"])
     lc = _coverage(land_cover.withColumn("_year", F.year("day")), "land_cover", F.lit("LCC"),
                    ["grid_id", "x", "y", "day"],
                    F.col("value").isNull() | (F.col("value") <= 0), grids, lcc_keys, ["grid_id", "_year"])

@@ -4,45 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MASK_YEAR = 2013
-# With two classes the mask keeps the cropland range 41 <= class < 43
-# (irrigated and rainfed cropland), whatever the two values are.
-CROPLAND_RANGE = (41, 43)
-
-
-def class_passes(cls: Column, classes: Sequence[int]) -> Column:
-    """Filter rule for a list of one or two classes."""
-    if len(classes) == 1:
-        return cls == F.lit(int(classes[0]))
-    if len(classes) == 2:
-        lo, hi = CROPLAND_RANGE
-        return (cls >= lo) & (cls < hi)
-    raise ValueError(f"mask classes must hold one or two values, got {list(classes)!r}")
-
-
-def class_passes_array(cls: Column, classes: Column) -> Column:
-    """The same rule with the class list in a column (one mask per request row)."""
-    lo, hi = CROPLAND_RANGE
-    return (F.when(F.size(classes) == 1, cls == F.element_at(classes, 1))
-            .when(F.size(classes) == 2, (cls >= lo) & (cls < hi))
-            .otherwise(F.lit(False)))
 
 
 def mask_classes_of(land_cover: DataFrame, year: int = MASK_YEAR) -> DataFrame:
-    """Each cell's class in the mask year; 0 is no data."""
+    """Each cell's class in the earliest land-cover image of the mask year; 0 is no data."""
     in_year = F.col("day").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
-    return (land_cover.where(in_year)
-            .select("grid_id", "x", "y",
-                    F.when(F.col("value") == 0, None).otherwise(F.col("value")).alias("class")))
+    return (land_cover.where(in_year).groupBy("grid_id", "x", "y").agg(F.min_by("value", "day").alias("value"))
+            .select("grid_id", "x", "y", F.nullif("value", F.lit(0)).alias("class")))
 
 
 def landcover_mask(land_cover: DataFrame, classes: Sequence[int], year: int = MASK_YEAR) -> DataFrame:
-    """Cells (grid_id, x, y, class) whose mask-year class passes ``classes``."""
-    cells = mask_classes_of(land_cover, year)
-    return cells.where(F.col("class").isNotNull() & class_passes(F.col("class"), classes))
+    """Cells (grid_id, x, y, class) whose class in the mask year is one of ``classes``.
+
+    Cells without data never pass, even if 0 is listed; an empty list is an error.
+    """
+    if not classes:
+        raise ValueError("a land-cover mask needs at least one class")
+    return mask_classes_of(land_cover, year).where(F.col("class").isin(*map(int, classes)))
 
 
 def apply_mask(df: DataFrame, mask: DataFrame | None) -> DataFrame:

@@ -22,7 +22,8 @@ flagged AS (
          NOT EXISTS (SELECT 1 FROM img i WHERE i.grid_id = d.grid_id AND i.variable = d.variable AND i.day = d.day)
   FROM d
   UNION ALL
-  SELECT 'phenology', ph.grid_id, ph.variable, ph.x, ph.y, ph.copies, false, ph.value IS NULL OR ph.value < 0,
+  SELECT 'phenology', ph.grid_id, ph.variable, ph.x, ph.y, ph.copies, false,
+         ph.value IS NULL OR ph.value < 0 OR ph.value = 255,
          NOT EXISTS (SELECT 1 FROM img i WHERE i.grid_id = ph.grid_id AND i.variable = 'PHEN' AND i.code = ph.code)
   FROM ph
   UNION ALL

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropwater.functions.spread import join_groups, part_of
 from cropwater.functions.stats import pearson_r, t_test_p_value
 from cropwater.operators.grid import join_grids
 
@@ -85,14 +86,14 @@ def trend_histogram(tmap: DataFrame, mean_cell_ha: DataFrame, max_bins: int = 21
     reported with 0 pixels; areas are pixels x the zone's mean cell area.
     """
     keys = [zone_key, "variable"]
-    vals = tmap.where(F.col("trend_pct").isNotNull()).select(*keys, "trend_pct")
+    vals = tmap.where(F.col("trend_pct").isNotNull()).select(*keys, "trend_pct", part_of(tmap).alias("_part"))
     rng = (vals.groupBy(*keys)
            .agg((F.floor(F.min("trend_pct") / 10) * 10).cast("double").alias("lo"),
                 (F.ceil(F.max("trend_pct") / 10) * 10).cast("double").alias("hi"))
            .where(F.col("hi") > F.col("lo"))
            .withColumn("n_bins", F.least(F.col("hi") - F.col("lo"), F.lit(float(max_bins))).cast("int"))
            .withColumn("w", (F.col("hi") - F.col("lo")) / F.col("n_bins")))
-    binned = (vals.join(rng, keys)
+    binned = (join_groups(vals, rng, keys)
               .withColumn("bin", F.least(F.floor((F.col("trend_pct") - F.col("lo")) / F.col("w")).cast("int") + 1,
                                          F.col("n_bins")))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("pixels")))

@@ -50,10 +50,12 @@ def trend_summary(spark: SparkSession, inp: Inputs, out: str, mask_classes: Sequ
     cube = inp.stored_cube(mask_classes)
     yearly = yearly_cube(cube, inp.year_range)
     trends = trend.pixel_trend(yearly, inp.year_range)
-    tmap = write_and_read(spark, trend.trend_map(trends, cells), f"{out}/trend_map", ["aoi_id"])
+    # Rebalanced by AOI, a product has few files for each, and a large AOI more than one.
+    by_aoi = lambda df: df.hint("rebalance", F.col("aoi_id"))
+    tmap = write_and_read(spark, by_aoi(trend.trend_map(trends, cells)), f"{out}/trend_map", ["aoi_id"])
 
     areas = zones.zone_pixel_area(cells, inp.tables.grids)
-    hist = write_and_read(spark, trend.trend_histogram(tmap, areas), f"{out}/histogram", ["aoi_id"])
+    hist = write_and_read(spark, by_aoi(trend.trend_histogram(tmap, areas)), f"{out}/histogram", ["aoi_id"])
 
     yearly_stats = zonal.zonal_series_yearly(yearly, cells)
     report = productivity_report(zonal.zonal_series(cube, cells), yearly_stats, ordered=False)
@@ -61,5 +63,5 @@ def trend_summary(spark: SparkSession, inp: Inputs, out: str, mask_classes: Sequ
     stats = write_and_read(spark, ordered, f"{out}/report", ["aoi_id"]).select(
         "aoi_id", "year", F.col("agbp_kg_ha").alias("agbp_mean"), F.col("et_mm").alias("et_mean"),
         F.col("wp_kg_m3").alias("wp_mean"), "season").where(F.col("season") == 0)
-    regression = write_and_read(spark, trend.series_regression(stats), f"{out}/regression", ["aoi_id"])
+    regression = write_and_read(spark, by_aoi(trend.series_regression(stats)), f"{out}/regression", ["aoi_id"])
     return summarize(tmap, hist, regression)

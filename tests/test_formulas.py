@@ -15,7 +15,7 @@ from cropwater.functions.calendar import dekad_to_date
 from cropwater.functions.geo import adaptive_factor
 from cropwater.functions.stats import t_test_p_value
 from cropwater.operators.cube import yearly_cube
-from cropwater.operators.landcover import class_passes
+from cropwater.operators.landcover import landcover_mask
 from cropwater.operators.report import report_measures
 from cropwater.operators.trend import pixel_trend, series_regression, trend_histogram
 from cropwater.operators.zonal import zonal_series
@@ -31,7 +31,7 @@ def _yearly(spark, values, start=2009, variable="agbp"):
 
 
 def _period(spark, first=2009):
-    return spark.createDataFrame([("G", first, first + 8)], "grid_id string, first_year int, last_year int")
+    return spark.createDataFrame([("G", 1, first, first + 8)], "grid_id string, n_rows int, first_year int, last_year int")
 
 
 def test_pixel_trend_worked_example(spark):
@@ -168,13 +168,17 @@ def test_adaptive_factor(spark, area, factor):
     assert got == pytest.approx(factor)
 
 
-def test_mask_class_rules(spark):
-    df = spark.createDataFrame([(c,) for c in [20, 41, 42, 43]], "c int")
-    one = {r["c"] for r in df.where(class_passes(F.col("c"), [42])).collect()}
-    two = {r["c"] for r in df.where(class_passes(F.col("c"), [20, 30])).collect()}
-    assert one == {42} and two == {41, 42}
+def test_mask_keeps_the_listed_classes_of_the_earliest_image(spark):
+    day = dt.date
+    rows = [("G", x, 0, day(2013, 1, 1), value) for x, value in enumerate([20, 41, 42, 43, 0, None])]
+    rows += [("G", 0, 0, day(2013, 7, 1), 41), ("G", 3, 0, day(2012, 1, 1), 41), ("G", 5, 0, day(2013, 7, 1), 41)]
+    cover = spark.createDataFrame(rows, "grid_id string, x int, y int, day date, value int")
+    cells = lambda *classes: {r["x"]: r["class"] for r in landcover_mask(cover, classes).collect()}
+    assert cells(42, 41, 42) == {1: 41, 2: 42}
+    assert cells(20, 30) == {0: 20} and cells(43, 20, 41) == {0: 20, 1: 41, 3: 43}
+    assert cells(0) == {}
     with pytest.raises(ValueError):
-        class_passes(F.col("c"), [41, 42, 43])
+        landcover_mask(cover, [])
 
 
 def test_series_regression_worked_example(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cropwater.inputs import Inputs
@@ -70,8 +71,10 @@ def test_resampled_cells_take_the_native_cell_under_their_centre(spark, small):
         assert g["lon0"] + r["x"] * g["dx"] <= r["lon"] < g["lon0"] + (r["x"] + 1) * g["dx"]
         assert g["lat0"] + (r["y"] + 1) * g["dy"] < r["lat"] <= g["lat0"] + r["y"] * g["dy"]
         native = tmap[(r["aoi_id"], r["grid_id"], r["variable"], r["x"], r["y"])]
-        assert (r["trend_pct"], r["insignificant"], r["p_value"]) == (
-            native["trend_pct"], native["insignificant"], native["p_value"])
+        assert r["insignificant"] == native["insignificant"]
+        # Two runs may add up in different orders.
+        for column in ("trend_pct", "p_value"):
+            assert r[column] == (native[column] if native[column] is None else pytest.approx(native[column]))
     assert len({(r["aoi_id"], r["grid_id"], r["variable"], r["tx"], r["ty"]) for r in rows}) == len(rows)
 
 
