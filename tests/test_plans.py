@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import re
+from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cropwater import jobs
+from cropwater.inputs import Inputs
 
 CELL_TABLES = ("season_rasters", "daily_rasters", "phenology")
 
 
+def depth(line: str) -> int:
+    return len(re.match(r"[\s:+|*()0-9-]*", line)[0])
+
+
+def below(lines: list[str], n: int) -> list[str]:
+    """The part of a plan under its line ``n``."""
+    return list(takewhile(lambda other: depth(other) > depth(lines[n]), lines[n + 1:]))
+
+
 def exchanges_by_grid(plan: str) -> list[str]:
     """Exchanges by ``grid_id`` alone with a table of cells below them."""
-    lines, found = plan.split("\n"), []
-    depth = lambda line: len(re.match(r"[\s:+|*()0-9-]*", line)[0])
-    for n, line in enumerate(lines):
-        if re.search(r"hashpartitioning\((?:l1_)?grid_id#\d+, \d+\)", line):
-            below = []
-            for other in lines[n + 1:]:
-                if depth(other) <= depth(line):
-                    break
-                below.append(other)
-            if any(re.search(f"FileScan.*{table}", other) for other in below for table in CELL_TABLES):
-                found.append(line)
-    return found
+    lines = plan.split("\n")
+    return [line for n, line in enumerate(lines) if re.search(r"hashpartitioning\((?:l1_)?grid_id#\d+, \d+\)", line)
+            and any(re.search(f"FileScan.*{table}", other) for other in below(lines, n) for table in CELL_TABLES)]
 
 
 @pytest.mark.parametrize("job", [jobs.season_totals, jobs.seasonal_cube, jobs.yearly_cube, jobs.pixel_trend, jobs.derive_et])
@@ -38,3 +41,61 @@ def test_cells_are_not_shuffled_by_grid(spark, small, job):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "FileScan" in plan and "_band" in plan
     assert exchanges_by_grid(plan) == []
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def unaggregated_exchanges(plan: str, keys: set[str]) -> list[str]:
+    """Exchanges by some of ``keys`` alone that move rows as they were read, not results of an aggregate."""
+    lines, found = plan.split("\n"), []
+    for n, line in enumerate(lines):
+        by = re.search(r"Exchange hashpartitioning\((.*), \d+\)", line)
+        if by and set(re.findall(r"(\w+)#\d+", by[1])) <= keys:
+            aggregate = None
+            for other in below(lines, n):
+                if aggregate is not None and depth(other) > aggregate:
+                    continue
+                aggregate = depth(other) if "Aggregate" in other else None
+                if "FileScan" in other:
+                    found.append(line)
+    return found
+
+
+@pytest.mark.parametrize("job", [jobs.zonal_series, jobs.zonal_series_yearly, jobs.trend_histogram, jobs.productivity_report])
+def test_large_zones_spread_over_tasks(spark, small, without_broadcasts, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(jobs, "write_and_read", lambda session, df, *_, **__: plans.append(plan_of(df)) or df)
+    plans.append(plan_of(job(spark, small)))
+    for plan in plans:
+        assert unaggregated_exchanges(plan, {"aoi_id", "year", "season", "measure", "variable"}) == []
+    assert any("_part" in plan for plan in plans)
+
+
+def test_a_report_sums_only_the_blocks_of_its_area(spark, small, without_broadcasts):
+    whole = Inputs(spark, small)
+    first = whole.features.agg(F.min("aoi_id")).first()[0]
+    area = whole.for_zones(whole.features.where(F.col("aoi_id") == first))
+    for name in ("season_rasters", "daily_rasters", "phenology"):
+        rows, pruned = getattr(whole.tables, name), getattr(area.tables, name)
+        assert 0 < pruned.count() < rows.count()
+    # Totals come from a window over days and markers: what lies deeper in the plan happens before.
+    plan = plan_of(area.totals)
+    scan = plan.index("daily_rasters.parquet")
+    semi_join = plan.rindex("LeftSemi", 0, scan)
+    assert plan.index("Window") < semi_join < scan
+    cells = area.zone_cells.select("grid_id", "x", "y").distinct()
+    key = ["grid_id", "x", "y", "year", "season"]
+    expected = {tuple(r) for r in whole.season_cube_only().join(cells, ["grid_id", "x", "y"], "left_semi").select(*key, "agbp", "wp").collect()}
+    assert {tuple(r) for r in area.season_cube_only().join(cells, ["grid_id", "x", "y"], "left_semi").select(*key, "agbp", "wp").collect()} == expected
