@@ -42,11 +42,15 @@ class Inputs:
         """
         cells = rasterize_features(self.features if features is None else features, self.tables.grids)
         cells = write_and_read(self.spark, cells, work_path(self.spark, "feature_cells"))
-        pruned = Inputs(self.spark, self.root, ZoneTables(self.tables, cells))
+        pruned = self.pruned_to(cells)
         pruned.feature_cells = cells.select("feature_id", "grid_id", "x", "y")
         pruned.zone_cells = cells.select("aoi_id", "grid_id", "x", "y").distinct()
         return pruned
 
+    def pruned_to(self, cells: DataFrame) -> Inputs:
+        """The same inputs, with rasters pruned to the blocks that ``cells`` (a stored table) touch."""
+        return Inputs(self.spark, self.root, ZoneTables(self.tables, cells))
+
     # --- cleaned tables ---------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:

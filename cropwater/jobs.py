@@ -367,15 +367,15 @@ def monthly_water_balance(spark: SparkSession, root: str) -> DataFrame:
 def per_feature_trend_summary(spark: SparkSession, root: str) -> DataFrame:
     """The trend summary with every feature (for example each irrigated pivot) as its own zone."""
     from cropwater.plans.summary import summarize
-    inp = Inputs(spark, root).for_zones()
-    cells = inp.feature_cells.withColumnRenamed("feature_id", "aoi_id")
+    inp, key = Inputs(spark, root).for_zones(), "feature_id"
+    cells = inp.feature_cells
     yearly = write_and_read(spark, inp.yearly(with_daily=False), work_path(spark, "yearly"))
-    tmap = write_and_read(spark, trend.trend_map(trend.pixel_trend(yearly, inp.year_range), cells),
+    tmap = write_and_read(spark, trend.trend_map(trend.pixel_trend(yearly, inp.year_range), cells, zone_key=key),
                           work_path(spark, "feature_trend_map"))
-    hist = trend.trend_histogram(tmap, zones.zone_pixel_area(cells, inp.tables.grids))
-    means = zonal.reduce_by(zonal.zone_join(yearly, cells, "aoi_id"), ["aoi_id", "year"],
+    hist = trend.trend_histogram(tmap, zones.zone_pixel_area(cells, inp.tables.grids, key), zone_key=key)
+    means = zonal.reduce_by(zonal.zone_join(yearly, cells, key), [key, "year"],
                             {"agbp": ["mean"], "et": ["mean"], "wp": ["mean"]})
-    return summarize(tmap, hist, trend.series_regression(means)).withColumnRenamed("aoi_id", "feature_id")
+    return summarize(tmap, hist, trend.series_regression(means, key), key)
 
 
 # --- stores, incremental jobs and exports ---------------------------------------
@@ -422,6 +422,14 @@ def run_report_requests(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, Inputs(spark, root), state, output_root=f"{state}/outputs")
 
 
+def request_trend_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Run the trend analysis for every current request over its own features and land-cover mask;
+    write its sheet below its output folder once."""
+    from cropwater.plans.trend_sheets import request_trend_sheets as run
+    state = _state(spark, root, "request_trend_sheets")
+    return run(spark, Inputs(spark, root), state, f"{state}/outputs")
+
+
 def export_tiles(spark: SparkSession, root: str, tile: int = 256) -> DataFrame:
     """Trend maps as dense 256 x 256 tiles, written per AOI."""
     from cropwater.plans.export import trend_tiles

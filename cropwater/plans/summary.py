@@ -19,22 +19,22 @@ from cropwater.operators.report import productivity_report
 from cropwater.sources.store import write_and_read
 
 
-def summarize(tmap: DataFrame, hist: DataFrame, regression: DataFrame) -> DataFrame:
-    """One line per (aoi, variable): significant cells, rising/falling area and series trend."""
-    counts = tmap.groupBy("aoi_id", "variable").agg(
+def summarize(tmap: DataFrame, hist: DataFrame, regression: DataFrame, zone_key: str = "aoi_id") -> DataFrame:
+    """One line per zone and variable: significant cells, rising/falling area and series trend."""
+    counts = tmap.groupBy(zone_key, "variable").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count("trend_pct").alias("significant"),
         F.count(F.when(F.col("trend_pct") > 0, 1)).alias("rising"),
         F.count(F.when(F.col("trend_pct") < 0, 1)).alias("falling"),
         F.count(F.when(F.col("insignificant") == 1, 1)).alias("insignificant"),
         F.avg("trend_pct").alias("mean_trend_pct"))
-    areas = hist.groupBy("aoi_id", "variable").agg(
+    areas = hist.groupBy(zone_key, "variable").agg(
         F.sum(F.when(F.col("direction") == "rising", F.col("area_ha"))).alias("rising_ha"),
         F.sum(F.when(F.col("direction") == "falling", F.col("area_ha"))).alias("falling_ha"))
-    series = regression.select("aoi_id", "variable", F.col("slope").alias("series_slope"),
+    series = regression.select(zone_key, "variable", F.col("slope").alias("series_slope"),
                                F.col("p_value").alias("series_p_value"))
-    return (counts.join(areas, ["aoi_id", "variable"], "left").join(series, ["aoi_id", "variable"], "left")
-            .select("aoi_id", "variable", "cells", "significant", "rising", "falling", "insignificant",
+    return (counts.join(areas, [zone_key, "variable"], "left").join(series, [zone_key, "variable"], "left")
+            .select(zone_key, "variable", "cells", "significant", "rising", "falling", "insignificant",
                     "mean_trend_pct", F.coalesce("rising_ha", F.lit(0.0)).alias("rising_ha"),
                     F.coalesce("falling_ha", F.lit(0.0)).alias("falling_ha"), "series_slope", "series_p_value"))
 
