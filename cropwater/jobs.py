@@ -358,6 +358,28 @@ def season_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return insight.season_anomalies(_report(Inputs(spark, root).for_zones(), ordered=False))
 
 
+def field_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each field's yearly water productivity ranked within its AOI, with its gap to the attainable
+    level and how often it stays below the AOI."""
+    inp = Inputs(spark, root).for_zones()
+    yearly = write_and_read(spark, inp.yearly(with_daily=False), work_path(spark, "yearly"))
+    fields = zonal.reduce_by(zonal.zone_join(yearly, inp.feature_cells, "feature_id"), ["feature_id", "year"],
+                             {"area_m2": ["sum"], "wp": ["mean"]}).join(inp.features.select("feature_id", "aoi_id"), "feature_id")
+    aois = zonal.reduce_by(zonal.zone_join(yearly, inp.zone_cells, "aoi_id"), ["aoi_id", "year"], {"wp": ["mean", "p95"]})
+    return insight.field_benchmark(
+        fields.withColumns({"area_ha": F.col("area_m2_sum") / 1e4, "wp_kg_m3": F.col("wp_mean")}),
+        aois.withColumnsRenamed({"wp_mean": "wp_kg_m3", "wp_p95": "wp_attainable_kg_m3"}))
+
+
+def report_revisions(spark: SparkSession, root: str, cut: str = "2016-01-01T00:00:00Z") -> DataFrame:
+    """Report figures that changed, appeared or vanished through deliveries loaded at or after ``cut``."""
+    from cropwater.functions.calendar import utc_timestamp
+    from cropwater.operators import revisions
+    old, new, touched = revisions.before_and_after(Inputs(spark, root).for_zones(), utc_timestamp(cut))
+    reports = [_report(state, ordered=False).join(touched, ["aoi_id", "year"], "left_semi") for state in (old, new)]
+    return revisions.report_differences(*reports)
+
+
 def monthly_water_balance(spark: SparkSession, root: str) -> DataFrame:
     """Monthly precipitation minus actual ET per AOI, to see water stress within the season."""
     inp = Inputs(spark, root).for_zones()

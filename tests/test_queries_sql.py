@@ -63,6 +63,7 @@ STATEMENTS = {
     "productivity_by_land_cover": "productivity_by_land_cover",
     "season_anomalies": "season_anomalies",
     "monthly_water_balance": "monthly_water_balance",
+    "field_benchmark": "field_benchmark",
 }
 
 SLOW = {"upsert_season_rasters", "upsert_daily_rasters", "refresh_seasonal_cube", "stream_productivity_report"}
