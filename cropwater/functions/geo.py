@@ -48,28 +48,15 @@ def ring_edges(ring: Column) -> Column:
         )))
 
 
-def _crosses(e: Column, lat: Column) -> Column:
+def crosses(e: Column, lat: Column) -> Column:
+    """Whether an edge crosses a line of latitude; an end on the line belongs to the side below."""
     return (e["lat1"] > lat) != (e["lat2"] > lat)
 
 
-def _crossing_lon(e: Column, lat: Column) -> Column:
+def crossing_lon(e: Column, lat: Column) -> Column:
     return e["lon1"] + (lat - e["lat1"]) * (e["lon2"] - e["lon1"]) / (e["lat2"] - e["lat1"])
 
 
-def scanline_crossings(edges: Column, lat: Column) -> Column:
-    """Sorted longitudes where a horizontal line at ``lat`` crosses the edges."""
-    return F.array_sort(F.transform(F.filter(edges, lambda e: _crosses(e, lat)),
-                                    lambda e: _crossing_lon(e, lat)))
-
-
-def inside_ring(edges: Column, lon: Column, lat: Column) -> Column:
-    """Even-odd test of a point against one ring's edges."""
-    hits = F.aggregate(edges, F.lit(0),
-                       lambda acc, e: acc + F.when(_crosses(e, lat) & (lon < _crossing_lon(e, lat)), 1)
-                       .otherwise(0))
-    return (hits % 2) == 1
-
-
 def adaptive_factor(area_m2: Column, small_m2: float = 50_000.0, large_m2: float = 625_000_000.0,
                     low: float = 0.1, high: float = 1.0) -> Column:
     """Export-scale factor rising linearly from ``low`` at ``small_m2`` to ``high`` at ``large_m2``.

@@ -109,6 +109,14 @@ def located_windows(windows: DataFrame, grid_pairs: DataFrame) -> DataFrame:
     return coarse_cell(known.select(*WINDOW_KEY, "start_date", "end_date"), grid_pairs)
 
 
+def coarse_years(windows: DataFrame, grid_pairs: DataFrame) -> DataFrame:
+    """The coarse cells and calendar years (grid_id, x, y, year) whose days can lie in ``windows``."""
+    years = F.sequence(F.year("start_date"), F.greatest(F.year("start_date"), F.year("end_date")))
+    return (located_windows(windows, grid_pairs).where(F.col("x1").isNotNull())
+            .select(F.col("l1_grid_id").alias("grid_id"), F.col("x1").alias("x"), F.col("y1").alias("y"),
+                    F.explode(years).alias("year")).distinct())
+
+
 def windows_touched(windows: DataFrame, grid_pairs: DataFrame, days: DataFrame) -> DataFrame:
     """Window keys whose open interval contains one of the given coarse cell-days.
 

@@ -1,12 +1,10 @@
 """Areas of interest: attribute filters, rasterization, masks, extents and areas.
 
-Rasterization is a scanline fill.  Each feature is exploded to the grid rows
-its outer ring spans, the rows are redistributed, and per row the ring's
-edge crossings (sorted longitudes) give the inside intervals by the even-odd
-rule; only cells whose centres fall in an interval are generated.  No
-candidate-cell explosion of bounding boxes and no point-by-polygon cross
-join: the work is proportional to rows x edges plus cells inside.  Holes are
-tested per inside cell, only for features that have them.
+Rasterization is a scanline fill over a table of edges.  Each edge goes to the
+grid rows that it crosses, so a long outline isn't copied to every row that it
+spans.  Along a row, the crossings of all rings in order of longitude open and
+close the stretches inside the feature, and only cells in these are generated:
+the work grows with the crossings and the cells inside.
 """
 
 from __future__ import annotations
@@ -19,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cropwater.functions.geo import (EARTH_RADIUS_M, adaptive_factor, inside_ring, ring_edges,
-                                     scanline_crossings)
+from cropwater.functions.geo import EARTH_RADIUS_M, adaptive_factor, cell_centre_lat, cell_centre_lon, crosses, crossing_lon, ring_edges
 from cropwater.operators.grid import grid_rows, with_cell_area
 from cropwater.sources.ingest import trim_ws
 
@@ -48,6 +45,22 @@ def filter_features_by(features: DataFrame, key: Column, value: Column) -> DataF
     return features.where(keep)
 
 
+def ring_crossings(features: DataFrame, grids: DataFrame) -> DataFrame:
+    """Where each ring crosses the centre lines of grid rows: feature, ``ring`` (0: outer), ``y``, ``lon``."""
+    edges = (features.select("feature_id", "aoi_id", "grid_id", F.posexplode("rings").alias("ring", "points"))
+             .select("feature_id", "aoi_id", "grid_id", "ring", F.explode(ring_edges(F.col("points"))).alias("edge"))
+             .join(grids.select("grid_id", "lat0", "dy", "n_rows"), "grid_id"))
+    row_of = lambda lat: (lat - F.col("lat0")) / F.col("dy") - 0.5
+    ends = row_of(F.col("edge.lat1")), row_of(F.col("edge.lat2"))
+    # One row more on each side, since the exact test below decides.
+    first = F.greatest(F.floor(F.least(*ends)), F.lit(0)).cast("int")
+    last = F.least(F.ceil(F.greatest(*ends)), F.col("n_rows") - 1).cast("int")
+    lat = cell_centre_lat(F.col("lat0"), F.col("dy"), F.col("y"))
+    return (edges.withColumn("first", first).withColumn("last", last).where("first <= last")
+            .withColumn("y", F.explode(F.sequence("first", "last"))).where(crosses(F.col("edge"), lat))
+            .select("feature_id", "aoi_id", "grid_id", "ring", "y", crossing_lon(F.col("edge"), lat).alias("lon")))
+
+
 def rasterize_features(features: DataFrame, grids: DataFrame) -> DataFrame:
     """Cells (feature_id, aoi_id, grid_id, x, y) whose centres lie inside each feature.
 
@@ -55,39 +68,25 @@ def rasterize_features(features: DataFrame, grids: DataFrame) -> DataFrame:
     the even-odd rule with edges straight in longitude and latitude.  Grids
     are north-up with ``dx > 0``.
     """
-    g = grids.select("grid_id", "lon0", "lat0", "dx", "dy", "n_cols", "n_rows")
-    f = (features.where(F.size("rings") > 0)
-         .select("feature_id", "aoi_id", "grid_id", F.element_at("rings", 1).alias("outer"),
-                 F.slice("rings", 2, 1 << 30).alias("holes"))
-         .join(g, "grid_id"))
-    lats = F.transform("outer", lambda p: p["lat"])
-    t1 = (F.array_min(lats) - F.col("lat0")) / F.col("dy") - 0.5
-    t2 = (F.array_max(lats) - F.col("lat0")) / F.col("dy") - 0.5
-    y_from = F.greatest(F.ceil(F.least(t1, t2)), F.lit(0)).cast("int")
-    y_to = F.least(F.floor(F.greatest(t1, t2)), F.col("n_rows") - 1).cast("int")
-    rows = (f.withColumn("y_from", y_from).withColumn("y_to", y_to)
-            .where(F.col("y_from") <= F.col("y_to"))
-            .select("*", F.explode(F.sequence("y_from", "y_to")).alias("y"))
-            .repartition("feature_id", "y"))
-
-    py = F.col("lat0") + (F.col("y") + 0.5) * F.col("dy")
-    xs = scanline_crossings(ring_edges(F.col("outer")), py)
-    spans = F.transform(F.sequence(F.lit(0), F.greatest(F.floor(F.size(xs) / 2).cast("int") - 1, F.lit(0))),
-                        lambda i: F.struct(F.element_at(xs, 2 * i + 1).alias("a"),
-                                           F.element_at(xs, 2 * i + 2).alias("b")))
-    spans = F.when(F.size(xs) >= 2, spans).otherwise(F.array())
-    segs = (rows.select("feature_id", "aoi_id", "grid_id", "holes", "lon0", "dx", "n_cols", "dy", "lat0", "y",
-                        F.explode(spans).alias("s"))
-            .withColumn("x_from", F.greatest(F.ceil((F.col("s.a") - F.col("lon0")) / F.col("dx") - 0.5),
-                                             F.lit(0)).cast("int"))
-            .withColumn("x_to", F.least(F.ceil((F.col("s.b") - F.col("lon0")) / F.col("dx") - 0.5) - 1,
-                                        F.col("n_cols") - 1).cast("int"))
-            .where(F.col("x_from") <= F.col("x_to")))
-    cells = segs.select("feature_id", "aoi_id", "grid_id", "holes", "lon0", "dx", "lat0", "dy", "y",
-                        F.explode(F.sequence("x_from", "x_to")).alias("x"))
-    px = F.col("lon0") + (F.col("x") + 0.5) * F.col("dx")
-    in_hole = F.exists("holes", lambda h: inside_ring(ring_edges(h), px, py))
-    return (cells.where((F.size("holes") == 0) | ~in_hole)
+    row = ["feature_id", "aoi_id", "grid_id", "y"]
+    rings = ring_crossings(features, grids).groupBy(*row, "ring").agg(F.sort_array(F.collect_list("lon")).alias("lons"))
+    # Along a row, a ring is entered and left in turns.
+    turns = (rings.select(*row, "ring", F.posexplode("lons").alias("nth", "lon"))
+             .withColumn("turn", F.when(F.col("nth") % 2 == 0, 1).otherwise(-1)))
+    along = Window.partitionBy(*row).orderBy("lon")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (turns.select(*row, F.col("lon").alias("from_lon"), F.lead("lon").over(along).alias("to_lon"),
+                              F.sum(F.when(F.col("ring") == 0, F.col("turn")).otherwise(0)).over(so_far).alias("outer"),
+                              F.sum(F.when(F.col("ring") > 0, F.col("turn")).otherwise(0)).over(so_far).alias("holes"))
+                 .where((F.col("outer") == 1) & (F.col("holes") == 0)))
+    column = lambda lon: (F.col(lon) - F.col("lon0")) / F.col("dx") - 0.5
+    centre = cell_centre_lon(F.col("lon0"), F.col("dx"), F.col("x"))
+    return (stretches.join(grids.select("grid_id", "lon0", "dx", "n_cols"), "grid_id")
+            # One column more on each side, since the exact test below decides.
+            .withColumn("x_from", F.greatest(F.floor(column("from_lon")), F.lit(0)).cast("int"))
+            .withColumn("x_to", F.least(F.ceil(column("to_lon")), F.col("n_cols") - 1).cast("int"))
+            .where("x_from <= x_to").withColumn("x", F.explode(F.sequence("x_from", "x_to")))
+            .where((centre >= F.col("from_lon")) & (centre < F.col("to_lon")))
             .select("feature_id", "aoi_id", "grid_id", "x", "y"))
 
 

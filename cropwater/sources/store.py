@@ -123,9 +123,9 @@ class VersionedTable:
             self._apply(*entry)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType, part_col: str) -> DataFrame:
-    """The current rows of the store at ``path``; none before its first commit."""
-    rows = VersionedTable(spark, path, part_col).read(schema)
+def read_store(spark: SparkSession, path: str, schema: T.StructType, part_col: str, parts: list[str] | None = None) -> DataFrame:
+    """The current rows of the store at ``path``, of all partitions or of some; none before its first commit."""
+    rows = VersionedTable(spark, path, part_col).read(schema, parts)
     return spark.createDataFrame([], schema) if rows is None else rows
 
 

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from cropwater.functions.geo import EARTH_RADIUS_M
-from cropwater.operators.zones import rasterize_features, rasterize_zones, zone_area
+from cropwater.operators.zones import rasterize_features, rasterize_zones, ring_crossings, zone_area
 from cropwater.sources.schemas import AOI_SHAPES, GRIDS
 
 GRID = ("G", "L2", 10.0, 5.0, 0.1, -0.1, 40, 30, 100.0, "EPSG:4326")
@@ -35,6 +35,10 @@ FEATURES = [
     (2, 10, "overlapping square", "G", None, [_rect(11.0, 4.2, 11.8, 3.3)]),
     (3, 20, "star", "G", {"crop": " Maize "}, [_star(12.5, 3.0, 1.0, 0.4)]),
     (4, 30, "past the edge", "G", None, [_rect(13.5, 2.5, 15.0, 1.0)]),
+    (5, 40, "holes that overlap and reach outside", "G", None,
+     [_star(11.5, 3.5, 1.4, 0.9, 7), _rect(11.0, 3.9, 11.6, 3.4), _rect(11.3, 3.6, 11.9, 3.1), _rect(12.4, 3.8, 13.2, 3.2)]),
+    (6, 50, "corners on cell centres", "G", None, [_rect(10.25, 4.75, 10.95, 4.05)]),
+    (7, 60, "crosses itself", "G", None, [_ring([(10.3, 2.9), (12.1, 1.1), (12.1, 2.9), (10.3, 1.1)])]),
 ]
 
 
@@ -83,6 +87,15 @@ def test_overlapping_features_count_once(shapes):
     assert zones.where("aoi_id = 10").count() < per_feature
 
 
+def test_edges_go_only_to_the_rows_that_they_cross(spark):
+    """A long coastline made up of short edges crosses each row a few times."""
+    points = [(20 + 3 * math.sin(n / 900), 50 - n * 0.001) for n in range(20000)] + [(40.0, 30.0), (40.0, 50.0)]
+    grids = spark.createDataFrame([("G", "L2", 10.0, 50.0, 0.1, -0.01, 400, 2000, 100.0, "EPSG:4326")], GRIDS)
+    shape = spark.createDataFrame([(1, 1, "coast", "G", None, [_ring(points)])], AOI_SHAPES)
+    assert ring_crossings(shape, grids).count() == 2 * 2000
+    assert {r["n"] for r in rasterize_features(shape, grids).groupBy("y").count().selectExpr("count > 150 AS n").collect()} == {True}
+
+
 def _rect_area(lon1, lat1, lon2, lat2):
     return EARTH_RADIUS_M ** 2 * math.radians(abs(lon2 - lon1)) * abs(
         math.sin(math.radians(lat2)) - math.sin(math.radians(lat1)))

@@ -86,7 +86,8 @@ def test_registered_jobs_keep_their_state_and_take_new_rows(spark, small, tmp_pa
     tables = Inputs(spark, small).tables
     for name in ("grids", "images", "phenology"):
         spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    early = F.col("loaded_at") < "2017-01-01"
+    # Some late files hold rows with old load times, too.
+    early = (F.col("loaded_at") < "2017-01-01") & ((F.col("x") + F.col("y")) % 7 > 0)
     for name in ("season_rasters", "daily_rasters"):
         getattr(tables, name).where(early).write.parquet(f"{folder}/{name}.parquet")
     assert _rows(jobs.refresh_seasonal_cube(spark, folder)) == _rows(jobs.seasonal_cube(spark, folder))

@@ -76,6 +76,7 @@ def test_resampled_cells_take_the_native_cell_under_their_centre(spark, small):
         for column in ("trend_pct", "p_value"):
             assert r[column] == (native[column] if native[column] is None else pytest.approx(native[column]))
     assert len({(r["aoi_id"], r["grid_id"], r["variable"], r["tx"], r["ty"]) for r in rows}) == len(rows)
+    assert {(r["aoi_id"], r["grid_id"], r["variable"], r["x"], r["y"]) for r in rows} == set(tmap)
 
 
 def test_full_tile_of_the_default_size(spark):
