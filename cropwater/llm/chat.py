@@ -21,7 +21,7 @@ FORMATTED = f"struct<formatted: string, turns: array<{SPAN}>, loss: array<{SPAN}
 
 def escape(text: str) -> str:
     """Put one more backslash into whatever could be read as a turn mark; other text stays as it is."""
-    return re.sub(r"<(?=\\*/?turn)", r"<\\", text)
+    return re.sub(r"<(?=\\*/?turn)", r"<\\", text) if "turn" in text else text
 
 
 def unescape(text: str) -> str:
@@ -30,7 +30,8 @@ def unescape(text: str) -> str:
 
 def turn_template(turns: list[Turn]) -> str:
     """``<turn role>``, a line end, the escaped text and ``</turn>`` for each turn."""
-    return "".join(f"<turn {quote(role)}>\n{escape(text)}</turn>\n" for role, text in turns)
+    roles = {role: quote(role) for role in {role for role, _ in turns}}
+    return "".join([f"<turn {roles[role]}>\n{escape(text)}</turn>\n" for role, text in turns])
 
 
 def read_turns(formatted: str) -> list[Turn]:
@@ -59,7 +60,9 @@ def render(turns: list[Turn], template: Template = turn_template, loss_roles: tu
         spans.append({"start": len(before), "end": len(after)})
         if role in loss_roles:
             probes = [template([*turns[:n], (role, letter)]) for letter in "ab"]
-            start = common_length(*probes)
+            # What both share with the turns before needs no second look.
+            known = len(before) if all(probe.startswith(before) for probe in probes) else 0
+            start = known + common_length(probes[0][known:], probes[1][known:])
             loss.append({"start": start, "end": len(after) - (len(probes[0]) - start - 1)})
         before = after
     return {"formatted": before, "turns": spans, "loss": loss, "rewritten": False}

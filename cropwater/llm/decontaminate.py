@@ -17,6 +17,8 @@ EDIT_RATE = 0.1
 # Passages are searched in blocks of about so many characters, each a scan of the documents.
 BLOCK_CHARS = 4_000_000
 TABLE_BITS = 22
+# Pairs aligned in one matrix.
+ALIGNED_PAIRS = 1024
 MATCH = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 
 
@@ -30,24 +32,36 @@ def plain(text: str | None) -> str:
     return lowered
 
 
-def align(passage: np.ndarray, text: np.ndarray, limit: int) -> tuple[int, int]:
-    """Fewest edits between ``passage`` and any stretch of ``text``, and where the stretch ends.
+def align(passages: list[np.ndarray], texts: list[np.ndarray], limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each passage and any stretch of its text, and where that stretch ends.
 
-    Only the diagonals on which a stretch with up to ``limit`` edits can start
-    are computed, row by row, in one vector.  Stops when all of them
-    need more than ``limit`` edits.
+    Only the diagonals on which a stretch with up to ``limits`` edits can start
+    are computed, character by character, for all pairs in one matrix; a stretch
+    that lost characters at its start needs as many before it.  Pairs
+    leave it once all their diagonals need more edits, which they report then.
     """
-    width = max(1, len(text) - len(passage) + 1 + min(limit, len(passage)))
-    padded = np.concatenate([text, np.full(width + len(passage), 0xFFFFFFFF, np.uint32)])
-    steps, costs = np.arange(width), np.zeros(width, np.int64)
-    for i, char in enumerate(passage):
-        moved = costs + (padded[i : i + width] != char)
-        moved[:-1] = np.minimum(moved[:-1], costs[1:] + 1)
-        costs = np.minimum.accumulate(moved - steps) + steps
-        if i % 8 == 7 and costs.min() > limit:
-            break
-    best = int(costs.argmin())
-    return int(costs[best]), min(len(text), len(passage) + best)
+    lengths, sizes = (np.array([len(x) for x in side]) for side in (passages, texts))
+    width = int(np.maximum(1, sizes - lengths + 1 + np.minimum(limits, lengths)).max())
+    letters = np.zeros((len(passages), int(lengths.max())), np.uint32)
+    padded = np.full((len(texts), max(int(sizes.max()), width + letters.shape[1])), 0xFFFFFFFF, np.uint32)
+    for row, (passage, text) in enumerate(zip(passages, texts)):
+        letters[row, : len(passage)], padded[row, : len(text)] = passage, text
+    edits, ends = np.zeros(len(passages), np.int64), np.zeros(len(passages), np.int64)
+    steps, costs, left = np.arange(width, dtype=np.int32), np.zeros((len(passages), width), np.int32), np.arange(len(passages))
+    for i in range(letters.shape[1] + 1):
+        done = lengths[left] == i
+        if i % 8 == 0 or done.any():
+            done |= costs.min(axis=1) > limits[left]
+            best = costs[done].argmin(axis=1)
+            edits[left[done]] = costs[done, best]
+            ends[left[done]] = np.minimum(sizes[left[done]], lengths[left[done]] + best)
+            costs, letters, padded, left = costs[~done], letters[~done], padded[~done], left[~done]
+            if not len(left):
+                break
+        moved = costs + (padded[:, i : i + width] != letters[:, i : i + 1])
+        moved[:, :-1] = np.minimum(moved[:, :-1], costs[:, 1:] + 1)
+        costs = np.minimum.accumulate(moved - steps, axis=1) + steps
+    return edits, ends
 
 
 class PassageIndex:
@@ -60,7 +74,8 @@ class PassageIndex:
         # An edit breaks q q-grams at most; with more edits a match could share none.
         self.budget = np.minimum((self.length * edit_rate).astype(np.int64), (self.length - q) // q)
         self.needed = self.length - q + 1 - q * self.budget
-        grams = [qgram_hashes(code_points(p), q) for _, p in self.items]
+        self.codes = [code_points(p) for _, p in self.items]
+        grams = [qgram_hashes(codes, q) for codes in self.codes]
         hashes = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -93,25 +108,38 @@ class PassageIndex:
 
     def matches(self, text: str) -> set[tuple[int, int, int, int]]:
         """Verified matches in a text: item, start, end, edits."""
-        found, starts = set(), {}
-        for item, first in self.candidates(text):
-            item_id, passage = self.items[item]
-            budget, length = int(self.budget[item]), len(passage)
-            # Bands beside a match see the same stretch of text again.
-            if any(abs(first + budget - start) <= 4 * (budget + 1) for start in starts.get(item, ())):
+        found, starts, at = set(), {}, 0
+        candidates = self.candidates(text)
+        # A passage may have lost characters where the text starts.
+        margin = int(self.budget.max(initial=0))
+        codes = np.concatenate([np.full(margin, 0xFFFFFFFF, np.uint32), code_points(text)])
+        # The best candidates come first and mostly settle those beside them, so later groups can be larger.
+        size = 16
+        while at < len(candidates):
+            group, at, size = candidates[at : at + size], at + size, min(4 * size, ALIGNED_PAIRS)
+            open_pairs = []
+            for item, first in group:
+                budget, length = int(self.budget[item]), int(self.length[item])
+                # Bands beside a match see the same stretch of text again.
+                if any(abs(first + budget - start) <= 4 * (budget + 1) for start in starts.get(item, ())):
+                    continue
+                begin, end = max(-margin, first - budget), max(0, first + 4 * budget + 2 + length)
+                exact = text.find(self.items[item][1], max(0, begin), end)
+                if exact >= 0:
+                    found.add((self.items[item][0], exact, exact + length, 0))
+                    starts.setdefault(item, []).append(exact)
+                else:
+                    open_pairs.append((item, begin, codes[begin + margin : end + margin]))
+            if not open_pairs:
                 continue
-            begin = max(0, first - budget)
-            region = text[begin : max(0, first + 4 * budget + 2 + length)]
-            exact = region.find(passage)
-            if exact >= 0:
-                found.add((item_id, begin + exact, begin + exact + length, 0))
-                starts.setdefault(item, []).append(begin + exact)
-                continue
-            edits, end = align(code_points(passage), code_points(region), budget)
-            if edits <= budget:
-                start = max(0, begin + end - length)
-                found.add((item_id, start, begin + end, edits))
-                starts.setdefault(item, []).append(start)
+            budgets = np.array([self.budget[item] for item, _, _ in open_pairs])
+            edits, ends = align([self.codes[item] for item, _, _ in open_pairs], [region for _, _, region in open_pairs], budgets)
+            for k in np.argsort(edits, kind="stable"):
+                item, begin, _ = open_pairs[k]
+                start = max(0, begin + int(ends[k]) - int(self.length[item]))
+                if edits[k] <= budgets[k] and not any(abs(start - s) <= 4 * (budgets[k] + 1) for s in starts.get(item, ())):
+                    found.add((self.items[item][0], start, begin + int(ends[k]), int(edits[k])))
+                    starts.setdefault(item, []).append(start)
         return found
 
 

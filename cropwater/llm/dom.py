@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -43,6 +44,7 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """
     nodes, blocks = [Node("html", -1)], []
     stack: list[tuple[str, int]] = []  # open elements with the block element they are or lie in
+    opened: Counter[str] = Counter()  # how often each tag is in the stack, to search only for what is there
     parts: list[str] = []
     links = linked = 0
     here = 0
@@ -53,12 +55,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         parts.clear()
         if text:
             blocks.append((here, text))
-            at = here
-            while at >= 0:
-                node = nodes[at]
-                node.chars += len(text)
-                node.linked += min(linked, len(text))
-                at = node.parent
+            nodes[here].chars += len(text)
+            nodes[here].linked += min(linked, len(text))
         linked = 0
 
     def add(text: str) -> None:
@@ -72,6 +70,7 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if any(tag not in INLINE for tag, _ in stack[depth:]):
             flush()
         links -= sum(tag == "a" for tag, _ in stack[depth:])
+        opened.subtract(tag for tag, _ in stack[depth:])
         del stack[depth:]
         here = stack[-1][1] if stack else 0
 
@@ -84,22 +83,22 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not tag:
             continue
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                pop_to(depth)
+            if opened[tag]:
+                pop_to(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
             elif tag not in VOID:
                 links += tag == "a"
+                opened[tag] += 1
                 stack.append((tag, here))
             continue
         flush()
         if tag in VOID or tag in ("html", "body"):
             continue
         ends, stop = CLOSES.get(tag, ({"p"}, {"td", "th", "li", "button", "object"}))
-        for depth in range(len(stack) - 1, -1, -1):
+        for depth in range(len(stack) - 1, -1, -1) if any(opened[end] for end in ends) else ():
             if stack[depth][0] in stop:
                 break
             if stack[depth][0] in ends:
@@ -109,7 +108,12 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         named = " ".join(attributes.get(k, "") for k in ("class", "id", "role"))
         nodes.append(Node(tag, here, [n.lower() for n in NAME_PART.findall(named)], attributes.get("data-label")))
         here = len(nodes) - 1
+        opened[tag] += 1
         stack.append((tag, here))
     add(html[at:])
     flush()
+    # Children come after their parents, so each passes on the whole of its subtree.
+    for node in reversed(nodes[1:]):
+        nodes[node.parent].chars += node.chars
+        nodes[node.parent].linked += node.linked
     return nodes, blocks

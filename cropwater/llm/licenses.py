@@ -33,10 +33,16 @@ SENTENCES = (
     ("gpl-warranty", r"distributed in the hope that it will be useful, but without any warranty"),
     ("mpl-ref", r"subject to the terms of the mozilla public license,? ?v?\.? ?(?:version )?(?P<version>[12]\.[01])"),
     ("cc-ref", r"licensed under (?:a |the )?(?:cc|creative commons)[ -](?P<kind>by(?:-nc)?(?:-sa|-nd)?|zero|0)(?: |-)?(?P<version>[1-4]\.[05])?"),
+    ("unlicense", r"free and unencumbered software released into the public domain"),
+    ("zlib-warranty", r"this software is provided as[ -]is, without any express or implied warranty"),
+    ("zlib-altered", r"altered source versions must be plainly marked as such"),
+    ("boost-ref", r"(?:distributed|licensed) under the boost software license,? version (?P<version>1\.0)"),
+    ("boost-grant", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"),
+    ("epl-ref", r"under the terms of the eclipse public license,? ?(?:-? ?v ?|version )?(?P<version>[12]\.0)"),
     ("public-domain", r"(?:released|dedicated|placed) (?:in|to|into) the public domain"),
 )
 
-# Licences by the sentences that make them up, in this order with anything between.  Longer rules come first.
+# Licences by the sentences that make them up, in this order.  Longer rules come first.
 # {braces} take what the last of the sentences matched.
 RULES = (
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-warranty")),
@@ -46,6 +52,7 @@ RULES = (
     ("{kind}GPL-{version}-or-later", ("gpl-grant", "gpl-later", "gpl-warranty")),
     ("{kind}GPL-{version}-or-later", ("gpl-grant", "gpl-later")),
     ("ISC", ("isc-grant", "mit-warranty")),
+    ("Zlib", ("zlib-warranty", "zlib-altered")),
     ("{name}", ("spdx",)),
     ("Apache-{version}", ("apache-ref",)),
     ("MIT", ("mit-ref",)),
@@ -56,11 +63,18 @@ RULES = (
     ("{kind}GPL", ("gpl-grant",)),
     ("MPL-{version}", ("mpl-ref",)),
     ("CC-{kind}-{version}", ("cc-ref",)),
+    ("BSL-{version}", ("boost-ref",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("EPL-{version}", ("epl-ref",)),
+    ("Unlicense", ("unlicense",)),
     ("Public-Domain", ("public-domain",)),
 )
 KINDS = {"lesser ": "L", "affero ": "A"}
 # Every licence sentence holds one of these, so that other texts need no further look.
-TELLING = r"(?i)licen[cs]e|permission|redistribution|copyright|warranty|public domain"
+# Words may be apart by line ends and comment marks.
+TELLING = r"(?i)licen[cs]e|permission|redistribution|copyright|warranty|public[^a-z]+domain"
+# Sentences that open a licence text.
+OPENING = {sentences[0] for _, sentences in RULES}
 
 RECOGNISE = re.compile("|".join(f"(?P<s{i}>{re.sub(r'[(][?]P<[a-z]+>', '(', p)})" for i, (_, p) in enumerate(SENTENCES)))
 PATTERNS = [re.compile(pattern) for _, pattern in SENTENCES]
@@ -83,26 +97,32 @@ def recognise(text: str) -> list[tuple[str, dict, int, int]]:
     return found
 
 
+def matching(sentences: list[tuple[str, dict, int, int]], order: tuple[str, ...]) -> list[tuple[str, dict, int, int]]:
+    """The first sentences of the kinds in ``order``, one after the other; empty if any is missing."""
+    left = iter(sentences)
+    found = [next((sentence for sentence in left if sentence[0] == wanted), None) for wanted in order]
+    return [] if None in found else found
+
+
 def apply_rules(sentences: list[tuple[str, dict, int, int]]) -> list[dict]:
-    """Match sentence sequences against the licence rules; a sentence serves one licence."""
-    left, licenses = list(enumerate(sentences)), []
-    for name, order in RULES:
-        while True:
-            taken, at = [], 0
-            for wanted in order:
-                at = next((i + 1 for i in range(at, len(left)) if left[i][1][0] == wanted), 0)
-                if not at:
-                    break
-                taken.append(at - 1)
-            if len(taken) < len(order) or not at:
+    """Match the sentences of each licence text against the rules.
+
+    A text runs from a sentence that can open a licence to the next one, so
+    licences that follow each other don't share sentences.  The first rule that
+    fits names the licence.
+    """
+    openings = [n for n, sentence in enumerate(sentences) if sentence[0] in OPENING]
+    licenses = []
+    for start, end in zip(openings, [*openings[1:], len(sentences)]):
+        for name, order in RULES:
+            parts = matching(sentences[start:end], order) if order[0] == sentences[start][0] else []
+            if parts:
+                values = {k: v for _, named, _, _ in parts for k, v in named.items()}
+                kind = KINDS.get(values.get("kind", ""), values.get("kind", "").upper())
+                full = name.format(name=values.get("name", "").upper(), kind=kind, version=values.get("version", ""))
+                licenses.append({"license": full.rstrip("-"), "sentences": list(order), "start": parts[0][2], "end": parts[-1][3]})
                 break
-            parts = [left[i][1] for i in taken]
-            values = {k: v for _, named, _, _ in parts for k, v in named.items()}
-            kind = KINDS.get(values.get("kind", ""), values.get("kind", "").upper())
-            full = name.format(name=values.get("name", "").upper(), kind=kind, version=values.get("version", ""))
-            licenses.append({"license": full.rstrip("-"), "sentences": list(order), "start": parts[0][2], "end": parts[-1][3]})
-            left = [entry for i, entry in enumerate(left) if i not in taken]
-    return sorted(licenses, key=lambda x: (x["start"], x["end"], x["license"]))
+    return licenses
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

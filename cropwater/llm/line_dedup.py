@@ -180,7 +180,8 @@ def without_duplicate_lines(docs: DataFrame) -> DataFrame:
     marked = docs.select(F.struct("*").alias("doc")).join(
         small_side(dropped, 48 + 4 * F.size("dropped")), F.col("doc.doc_id") == F.col("dropped_id"), "left")
     lines = F.split("doc.text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("dropped", i)), "\n")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    kept = F.array_join(F.transform(staying, lambda at: F.get(lines, at)), "\n")
     return marked.select("doc", F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(kept).alias("clean_text"),
                          F.size(F.coalesce(lines, F.array())).alias("n_lines"),
                          F.size(F.coalesce("dropped", F.array().cast("array<int>"))).alias("n_dropped"))

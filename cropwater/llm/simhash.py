@@ -92,7 +92,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, blocks:
 
     keys: list[Column] = [F.col("fingerprint").bitwiseAND(F.lit(m)) for m in block_masks(max_bits, blocks)]
     members = fingerprints.select("fingerprint", F.posexplode(F.array(*keys)).alias("mask", "key"))
-    cells = (bucket_cells(members, ["mask", "key"], F.col("fingerprint"))
+    # Dealt out anew, the cells of one large bucket don't stay in the task that split it.
+    cells = (bucket_cells(members, ["mask", "key"], F.col("fingerprint")).repartition("mask", "key", "cell_a", "cell_b")
              .groupBy("mask", "key", "cell_a", "cell_b").agg(F.collect_list("fingerprint").alias("cell")))
     return cells.select(F.explode(verified("cell")).alias("link")).select("link.*")
 

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from cropwater.llm import decontaminate, licenses, quality, url_filter
 
 
@@ -87,6 +89,42 @@ def test_passages_with_edits_are_found(spark, docs, prose):
     assert decontaminate.find_passages(table, benchmark.limit(0)).count() == decontaminate.find_passages(table.limit(0), benchmark).count() == 0
 
 
+def fewest_edits(passage, text):
+    """Edit distance of ``passage`` to the closest stretch of ``text``, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage):
+        above, row = row, [i + 1]
+        for j, b in enumerate(text):
+            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+def test_alignments_match_edit_distances(prose):
+    rng = random.Random(8)
+    pairs = []
+    for n in range(30):
+        passage = prose(n, 1)[:60]
+        edited = list(passage)
+        for _ in range(rng.randrange(9)):
+            at = rng.randrange(len(edited))
+            edited[at : at + rng.randrange(2)] = rng.choice(["", "x", "yz"])
+        pairs.append((passage, prose(n + 90, 1)[: rng.randrange(6, 9)] + "".join(edited) + prose(n + 50, 1)[: rng.randrange(9)]))
+    codes = [[decontaminate.code_points(side) for side in sides] for sides in zip(*pairs)]
+    edits, ends = decontaminate.align(*codes, np.full(len(pairs), 6))
+    for (passage, text), found, end in zip(pairs, edits, ends):
+        exact = fewest_edits(passage, text)
+        assert found == exact if exact <= 6 else found > 6
+        assert exact > 6 or fewest_edits(passage, text[:end]) == exact
+
+
+def test_passages_with_one_opening_stay_apart(prose):
+    opening = "Read the following passage carefully and then answer the question: "
+    index = decontaminate.PassageIndex([(n, opening + prose(n, 1)) for n in range(100)], decontaminate.Q, decontaminate.EDIT_RATE)
+    text = decontaminate.plain((opening + "why? ") * 30 + opening + prose(7, 1) + " " + opening * 3)
+    assert {item for item, *_ in index.matches(text)} == {7}
+    assert {item for item, *_ in index.matches(decontaminate.plain(opening + prose(9, 1))[3:])} == {9}
+
+
 def test_passages_across_piece_bounds(prose):
     index_text = prose(1, 2)
     index = decontaminate.PassageIndex([(7, index_text)], decontaminate.Q, decontaminate.EDIT_RATE)
@@ -94,6 +132,21 @@ def test_passages_across_piece_bounds(prose):
     assert {m[0] for m in index.matches(text)} == {7} and not index.matches(decontaminate.plain(prose(4)))
 
 
+def test_licences_that_follow_each_other_and_wrapped_lines(spark):
+    # Made up from the wording of public licences.
+    bsd = ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
+           "Redistributions of source code must retain the above copyright notice.",
+           "Redistributions in binary form must reproduce the above copyright notice.",
+           "Neither the name of the holder may be used to endorse or promote products.",
+           "This software is provided by the copyright holders and contributors as is."]
+    two, three = "\n".join(bsd[:3] + bsd[4:]), "\n".join(bsd)
+    texts = {1: f"{two}\n\n{three}", 2: f"{three}\n\n{two}", 3: "# Released into the public\n# domain by its author.",
+             4: "This is free and unencumbered software released into the\npublic domain.", 5: "SPDX-License-Identifier: MIT\n\n" * 300}
+    found = licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    names = {n: [r.license for r in found if r.doc_id == n] for n in texts}
+    assert names == {1: ["BSD-2-Clause", "BSD-3-Clause"], 2: ["BSD-3-Clause", "BSD-2-Clause"], 3: ["Public-Domain"], 4: ["Unlicense"], 5: ["MIT"] * 300}
+
+
 def test_licences_from_sentences_in_order(spark, docs):
     # Made up from the wording of public licences.
     mit = ('Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software.\nThe above copyright notice and this '

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from itertools import product
+from math import exp, prod
 
 import pytest
 
@@ -18,6 +20,25 @@ def test_blocks_follow_the_markup():
     assert [text for _, text in blocks] == ["a & bc d", "Téxt l", "tail", "1", "2"]
 
 
+def test_elements_sum_up_their_subtrees():
+    nodes, _ = read_page("<div>ab<section><a>cde</a><p>f</p></section></div><ul><li>gh</ul>" + "<div>x" * 3000)
+    held = {(n.tag, n.chars, n.linked) for n in nodes[:6]}
+    assert {("div", 6, 3), ("section", 4, 3), ("p", 1, 0), ("ul", 2, 0), ("li", 2, 0), ("html", 3008, 3)} == held
+
+
+def test_marginals_match_all_states_of_small_trees():
+    model = html_text.train(LABELLED_PAGES)
+    nodes, _ = read_page("<nav><ul><li><a>Home</a></ul></nav><article><h1>Title</h1><p>Text.<p>More <a>text</a>.</article>")
+    weights = [(1.0, exp(sum(model.evidence.get(f, 0.0) for f in html_text.features(node)))) for node in nodes]
+    chances, total = [0.0] * len(nodes), 0.0
+    for states in product((0, 1), repeat=len(nodes)):
+        chance = model.root[states[0]] * prod(w[s] for w, s in zip(weights, states))
+        chance *= prod(model.child[states[node.parent]][s] for node, s in zip(nodes[1:], states[1:]))
+        total += chance
+        chances = [c + chance * s for c, s in zip(chances, states)]
+    assert model.marginals(nodes) == pytest.approx([c / total for c in chances])
+
+
 def test_held_out_layouts():
     right = total = 0
     for k in range(0, len(LABELLED_PAGES), len(PROSE)):
