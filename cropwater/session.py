@@ -39,13 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that store tables, logs or stream checkpoints put them below this
     folder so that every executor (and a restarted driver) sees them.  When
-    the session names no checkpoint folder, the SQL warehouse folder (the
-    cluster's shared table storage) is used instead.
+    a local session names no checkpoint folder, the SQL warehouse folder is
+    used instead; on a cluster that could be one machine's own disk, so it is an
+    error there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
+    if not base and spark.sparkContext.master.startswith("local"):
         base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
