@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cropwater.inputs import Inputs
 from cropwater.operators import catalog as cat
 from cropwater.operators import grid, insight, seasons, trend, zonal, zones
+from cropwater.operators.area import zone_area as union_area
 from cropwater.operators.cube import derive_et as derive_et_op
 from cropwater.operators.cube import yearly_cube as yearly_cube_op
 from cropwater.operators.landcover import MASK_YEAR
@@ -175,20 +176,20 @@ def zone_area(spark: SparkSession, root: str) -> DataFrame:
     """Geometric area of each AOI as the union of its polygons on a sphere, and its feature count."""
     inp = Inputs(spark, root)
     counts = inp.tables.aoi_shapes.groupBy("aoi_id").agg(F.count(F.lit(1)).alias("n_features"))
-    return zones.zone_area(inp.features).join(counts, "aoi_id", "right") \
+    return union_area(inp.features).join(counts, "aoi_id", "right") \
         .select("aoi_id", F.coalesce("area_m2", F.lit(0.0)).alias("area_m2"), "n_features")
 
 
 def adaptive_scale(spark: SparkSession, root: str) -> DataFrame:
     """Export resolution per AOI, finer for small AOIs, from the AOI's area."""
     inp = Inputs(spark, root)
-    return zones.adaptive_scale(zones.zone_area(inp.features), inp.features, inp.tables.grids)
+    return zones.adaptive_scale(union_area(inp.features), inp.features, inp.tables.grids)
 
 
 def aoi_headline(spark: SparkSession, root: str) -> DataFrame:
     """The report title per AOI: name, analysis period, area in hectares and resolution."""
     inp = Inputs(spark, root)
-    return zones.aoi_headline(zones.zone_area(inp.features), inp.features, inp.tables.grids,
+    return zones.aoi_headline(union_area(inp.features), inp.features, inp.tables.grids,
                               wp_year_range(inp.tables.images))
 
 
@@ -468,7 +469,7 @@ def resample_trend_map(spark: SparkSession, root: str) -> DataFrame:
     from cropwater.plans.export import resample_trend_map as resample
     inp = Inputs(spark, root).for_zones()
     extent = zones.raster_extent(inp.zone_cells, inp.tables.grids)
-    scale = zones.adaptive_scale(zones.zone_area(inp.features), inp.features, inp.tables.grids)
+    scale = zones.adaptive_scale(union_area(inp.features), inp.features, inp.tables.grids)
     return resample(_trend_map(inp), extent, scale, inp.tables.grids)
 
 

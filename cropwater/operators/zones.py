@@ -9,15 +9,10 @@ the work grows with the crossings and the cells inside.
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cropwater.functions.geo import EARTH_RADIUS_M, adaptive_factor, cell_centre_lat, cell_centre_lon, crosses, crossing_lon, ring_edges
+from cropwater.functions.geo import adaptive_factor, cell_centre_lat, cell_centre_lon, crosses, crossing_lon, ring_edges
 from cropwater.operators.grid import grid_rows, with_cell_area
 from cropwater.sources.ingest import trim_ws
 
@@ -131,123 +126,6 @@ def raster_extent(zone_cells: DataFrame, grids: DataFrame) -> DataFrame:
         "xmin", "xmax", "ymin", "ymax")
 
 
-# --- union area on the sphere -------------------------------------------------
-
-_BAND = 100.0  # latitude bands per degree used to pair slabs with edges
-
-_SLAB_SCHEMA = T.StructType([T.StructField("aoi_id", T.LongType()),
-                             T.StructField("area_m2", T.DoubleType())])
-
-
-def _slab_integrator(radius_m: float):
-    """Build the per-slab pandas function.
-
-    It is built as a closure so that Spark ships it by value to the Python
-    workers, which then need only numpy and pandas, not this package.
-    """
-    def slab_area(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Exact area of the union of features inside one latitude slab.
-
-        Between consecutive vertex latitudes every edge is a straight line in
-        (lon, lat); edge crossings inside the slab split it further.  In each
-        piece the union's width L(lat) is linear, so the spherical area
-        R^2 * integral(L cos(lat) dlat) has a closed form.
-        """
-        lo, hi = float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0])
-        lon1, lat1 = pdf["lon1"].to_numpy(float), pdf["lat1"].to_numpy(float)
-        lon2, lat2 = pdf["lon2"].to_numpy(float), pdf["lat2"].to_numpy(float)
-        slope = (lon2 - lon1) / (lat2 - lat1)
-
-        def pos(lat):
-            return lon1 + (lat - lat1) * slope
-
-        x_lo, x_hi = pos(lo), pos(hi)
-        breaks = {lo, hi}
-        order = np.argsort(x_lo, kind="stable")
-        # Edges swap order exactly where they cross; test pairs in chunks.
-        for start in range(0, len(order), 512):
-            i = order[start:start + 512]
-            d_lo = x_lo[i][:, None] - x_lo[None, :]
-            d_hi = x_hi[i][:, None] - x_hi[None, :]
-            a, b = np.nonzero(d_lo * d_hi < 0)
-            if len(a):
-                t = d_lo[a, b] / (d_lo[a, b] - d_hi[a, b])
-                for lat in lo + t * (hi - lo):
-                    if lo < lat < hi:
-                        breaks.add(float(lat))
-        feats = pdf["feature_id"].to_numpy()
-        rings = pdf["ring"].to_numpy()
-        bounds = sorted(breaks)
-        total = 0.0
-        for u, v in zip(bounds[:-1], bounds[1:]):
-            phi_u, phi_v = math.radians(u), math.radians(v)
-            if phi_u == phi_v:  # latitudes that differ in the last bit hold no area
-                continue
-            m = 0.5 * (u + v)
-            xm = pos(m)
-            parity: dict = {}
-            odd_holes: dict = {}
-            inside = 0
-            left = None
-            width_u = width_v = 0.0
-            xu, xv = pos(u), pos(v)
-            for k in np.argsort(xm, kind="stable"):
-                f, r = feats[k], rings[k]
-                was = parity.get((f, 0), 0) == 1 and odd_holes.get(f, 0) == 0
-                flipped = parity.get((f, r), 0) ^ 1
-                parity[(f, r)] = flipped
-                if r != 0:
-                    odd_holes[f] = odd_holes.get(f, 0) + (1 if flipped else -1)
-                now = parity.get((f, 0), 0) == 1 and odd_holes.get(f, 0) == 0
-                if was != now:
-                    before = inside
-                    inside += 1 if now else -1
-                    if before == 0 and inside > 0:
-                        left = k
-                    elif before > 0 and inside == 0:
-                        width_u += xu[k] - xu[left]
-                        width_v += xv[k] - xv[left]
-            lu, lv = math.radians(width_u), math.radians(width_v)
-            integral = lu * (math.sin(phi_v) - math.sin(phi_u)) + (lv - lu) / (phi_v - phi_u) * (
-                (phi_v - phi_u) * math.sin(phi_v) + math.cos(phi_v) - math.cos(phi_u))
-            total += radius_m ** 2 * integral
-        return pd.DataFrame({"aoi_id": [int(pdf["aoi_id"].iloc[0])], "area_m2": [total]})
-
-    return slab_area
-
-
-def zone_area(features: DataFrame, zone_key: str = "aoi_id") -> DataFrame:
-    """Spherical area (m2) of the union of each zone's polygons (first ring minus the others).
-
-    Slabs between consecutive distinct vertex latitudes are paired with the
-    edges spanning them through an equi-join on latitude bands, then each
-    (zone, slab) is integrated exactly in an Arrow-batched pandas function;
-    zones are split across as many tasks as they have slabs.
-    """
-    rings = features.select(F.col(zone_key).alias("aoi_id"), "feature_id",
-                            F.posexplode("rings").alias("ring", "pts"))
-    edges = (rings.select("aoi_id", "feature_id", "ring", F.explode(ring_edges(F.col("pts"))).alias("e"))
-             .select("aoi_id", "feature_id", "ring", "e.*")
-             .where(F.col("lat1") != F.col("lat2"))
-             .withColumn("emin", F.least("lat1", "lat2")).withColumn("emax", F.greatest("lat1", "lat2")))
-    lats = rings.select("aoi_id", F.explode(F.transform("pts", lambda p: p["lat"])).alias("lat")).distinct()
-    nxt = Window.partitionBy("aoi_id").orderBy("lat")
-    slabs = (lats.withColumn("hi", F.lead("lat").over(nxt)).where(F.col("hi").isNotNull())
-             .select("aoi_id", F.col("lat").alias("lo"), "hi",
-                     F.floor(F.col("lat") * _BAND).cast("long").alias("band")))
-    banded = edges.select("*", F.explode(F.sequence(F.floor(F.col("emin") * _BAND).cast("long"),
-                                                    F.floor(F.col("emax") * _BAND).cast("long"))).alias("band"))
-    active = (slabs.join(banded, ["aoi_id", "band"])
-              .where((F.col("emin") <= F.col("lo")) & (F.col("emax") >= F.col("hi")))
-              .select("aoi_id", "lo", "hi", "feature_id", "ring", "lon1", "lat1", "lon2", "lat2"))
-    per_slab = active.groupBy("aoi_id", "lo", "hi").applyInPandas(_slab_integrator(EARTH_RADIUS_M),
-                                                                   _SLAB_SCHEMA)
-    areas = per_slab.groupBy("aoi_id").agg(F.sum("area_m2").alias("area_m2"))
-    zones = features.select(F.col(zone_key).alias("aoi_id")).distinct()
-    return (zones.join(areas, "aoi_id", "left")
-            .select(F.col("aoi_id").alias(zone_key), F.coalesce("area_m2", F.lit(0.0)).alias("area_m2")))
-
-
 def first_features(features: DataFrame) -> DataFrame:
     """Each AOI's feature with the smallest feature_id."""
     first = F.min_by(F.struct("feature_id", "aoi_name", "grid_id"), F.col("feature_id"))
@@ -278,4 +156,3 @@ def aoi_headline(areas: DataFrame, features: DataFrame, grids: DataFrame, wp_yea
     return j.select("aoi_id", name.alias("name"), F.col("first_year").cast("int").alias("first_year"),
                     F.col("last_year").cast("int").alias("last_year"), area_ha.alias("area_ha"),
                     scale.alias("scale_m"), headline.alias("headline"))
-

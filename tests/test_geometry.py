@@ -7,7 +7,8 @@ import math
 import pytest
 
 from cropwater.functions.geo import EARTH_RADIUS_M
-from cropwater.operators.zones import rasterize_features, rasterize_zones, ring_crossings, zone_area
+from cropwater.operators.area import column_sides, zone_area
+from cropwater.operators.zones import rasterize_features, rasterize_zones, ring_crossings
 from cropwater.sources.schemas import AOI_SHAPES, GRIDS
 
 GRID = ("G", "L2", 10.0, 5.0, 0.1, -0.1, 40, 30, 100.0, "EPSG:4326")
@@ -130,3 +131,46 @@ def test_area_of_circles_with_unrounded_coordinates(spark):
     polygon = 18 * math.sin(2 * math.pi / 36) * math.radians(radius) ** 2 * EARTH_RADIUS_M**2
     for row in zone_area(shapes).collect():
         assert row.area_m2 == pytest.approx(polygon * math.cos(math.radians(10.2 + 0.0987654321 * row.aoi_id)), rel=1e-4)
+
+
+def _scan_line_area(features, lines=4000):
+    """Area by many scan lines, with each line's covered stretches merged."""
+    lats = [p["lat"] for f in features for p in f[5][0]]
+    low, step, total = min(lats), (max(lats) - min(lats)) / lines, 0.0
+    for n in range(lines):
+        lat, covered = low + (n + 0.5) * step, []
+        for *_, rings in features:
+            cuts = sorted(a["lon"] + (lat - a["lat"]) * (b["lon"] - a["lon"]) / (b["lat"] - a["lat"])
+                          for ring in rings for a, b in zip(ring, ring[1:] + ring[:1]) if (a["lat"] > lat) != (b["lat"] > lat))
+            covered += [(a, b) for a, b in zip(cuts, cuts[1:])
+                        if _inside(rings[0], (a + b) / 2, lat) and not any(_inside(h, (a + b) / 2, lat) for h in rings[1:])]
+        end = -math.inf
+        for a, b in sorted(covered):
+            total += max(0.0, b - max(a, end)) * step * math.cos(math.radians(lat))
+            end = max(end, b)
+    return total * math.radians(1) ** 2 * EARTH_RADIUS_M ** 2
+
+
+def test_union_area_matches_scan_lines(shapes):
+    """Stars, overlapping holes and outlines that cross themselves, spread over many columns."""
+    feats, _ = shapes
+    areas = {r["aoi_id"]: r["area_m2"] for r in zone_area(feats).collect()}
+    for aoi in {f[1] for f in FEATURES}:
+        assert areas[aoi] == pytest.approx(_scan_line_area([f for f in FEATURES if f[1] == aoi]), rel=2e-3)
+
+
+def test_sides_grow_with_the_outline(spark):
+    """Each edge goes to the columns that it crosses, and a border is closed once per crossing stretch."""
+    count = lambda n: column_sides(spark.createDataFrame(
+        [(1, 1, "disc", "G", None, [[{"lon": 10 + math.cos(2 * math.pi * i / n), "lat": 5 + math.sin(2 * math.pi * i / n)}
+                                     for i in range(n)]])], AOI_SHAPES), "aoi_id").count()
+    assert count(8000) < 2.1 * count(4000)
+
+
+def test_small_fields_keep_their_digits(spark):
+    """Nearly level edges of small circles make thin slabs; a flat polygon this small gives the area in closed form."""
+    radius, lat = 1e-4, 0.0
+    ring = [{"lon": 30.01 + radius * math.cos(2 * math.pi * i / 36 + 1e-9), "lat": lat + radius * math.sin(2 * math.pi * i / 36 + 1e-9)}
+            for i in range(36)]
+    area = zone_area(spark.createDataFrame([(1, 1, "field", "G", None, [ring])], AOI_SHAPES)).collect()[0]["area_m2"]
+    assert area == pytest.approx(18 * math.sin(2 * math.pi / 36) * math.radians(radius) ** 2 * EARTH_RADIUS_M ** 2, rel=1e-9)
