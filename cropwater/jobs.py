@@ -20,12 +20,13 @@ from cropwater.operators import catalog as cat
 from cropwater.operators import grid, insight, seasons, trend, zonal, zones
 from cropwater.operators.area import zone_area as union_area
 from cropwater.operators.cube import derive_et as derive_et_op
+from cropwater.operators.cube import seasonal_cube as seasonal_cube_op
 from cropwater.operators.cube import yearly_cube as yearly_cube_op
 from cropwater.operators.landcover import MASK_YEAR
 from cropwater.operators.landcover import landcover_mask as landcover_mask_op
 from cropwater.operators.report import productivity_report as report_op
 from cropwater.session import work_path
-from cropwater.sources.ingest import clean_land_cover, wp_year_range
+from cropwater.sources.ingest import clean_daily_et, clean_land_cover, wp_year_range
 from cropwater.sources.store import write_and_read, write_parquet
 
 CROPLAND = (41, 42)
@@ -387,6 +388,43 @@ def monthly_water_balance(spark: SparkSession, root: str) -> DataFrame:
     return insight.monthly_water_balance(inp.zone_cells, inp.pairs, inp.tables.daily_rasters, inp.tables.daily_et)
 
 
+def fill_daily_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Complete daily series of rain, reference ET and actual ET per coarse cell, written by month, with
+    the source of every value."""
+    from cropwater.operators.gaps import fill_daily_gaps as fill
+    inp = Inputs(spark, root)
+    clean = inp.daily[0].unionByName(clean_daily_et(inp.tables.daily_et, inp.tables.grids))
+    daily = write_and_read(spark, clean, work_path(spark, "daily_values"))
+    filled = fill(daily, inp.tables.grids).withColumn("month", F.date_format("day", "yyyy-MM"))
+    out = _write_and_read(spark, filled, "complete_daily", ["month"], cluster_by=["grid_id", "variable", "y", "x"])
+    return out.select("grid_id", "variable", "x", "y", "day", "mm", "source")
+
+
+def et_cross_check(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal ET derived from biomass and WP against observed daily ET, per AOI and season."""
+    inp = Inputs(spark, root).for_zones()
+    windows = seasons.known_seasons(inp.windows)
+    daily = clean_daily_et(inp.tables.daily_et, inp.tables.grids)
+    observed = seasons.season_totals(windows, daily, inp.pairs, mask_before_sum=True, variables=["ET"])
+    return insight.et_cross_check(inp.zone_cells, derive_et_op(inp.season_clean), windows, observed)
+
+
+def rainfall_adjusted_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell and season: the trend of biomass, and the trend left at equal rainfall."""
+    from cropwater.operators.rain_trend import rainfall_adjusted_trend as adjusted
+    inp = Inputs(spark, root)
+    rain = seasons.season_totals(seasons.known_seasons(inp.windows), inp.daily_latest, inp.pairs, variables=["P"])
+    biomass = inp.season_clean.where(F.col("variable") == "AGBP")
+    return adjusted(seasonal_cube_op(biomass, rain, inp.tables.grids))
+
+
+def trend_hotspots(spark: SparkSession, root: str, alpha: float = trend.ALPHA) -> DataFrame:
+    """Patches of neighbouring cells with the same significant trend, ranked by size."""
+    from cropwater.operators.patches import trend_hotspots as hotspots
+    store = lambda df, name: write_and_read(spark, df, work_path(spark, f"hotspots-{name}"))
+    return hotspots(significant_trends(spark, root, alpha), Inputs(spark, root).tables.grids, store)
+
+
 def per_feature_trend_summary(spark: SparkSession, root: str) -> DataFrame:
     """The trend summary with every feature (for example each irrigated pivot) as its own zone."""
     from cropwater.plans.summary import summarize

@@ -13,6 +13,8 @@ windows, and every partition holds one coarse cell's series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from cropwater.operators.grid import coarse_cell
 
 WINDOW_KEY = ["grid_id", "x", "y", "year", "season"]
 TOTAL_VARIABLES = ("P", "ET0")
+# The dekad index of a cell without a season.
+NO_SEASON = 255
 
 
 def season_windows(phenology_clean: DataFrame) -> DataFrame:
@@ -35,9 +39,14 @@ def season_windows(phenology_clean: DataFrame) -> DataFrame:
                                          F.greatest(F.datediff("end_date", "start_date") - 1, F.lit(0)))))
 
 
+def known_seasons(windows: DataFrame) -> DataFrame:
+    """Windows whose start and end were both observed."""
+    return windows.where((F.col("start_index") != NO_SEASON) & (F.col("end_index") != NO_SEASON))
+
+
 def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataFrame,
-                  mask_before_sum: bool = False) -> DataFrame:
-    """Sum daily P and ET0 over each fine cell's window (both bounds excluded).
+                  mask_before_sum: bool = False, variables: Sequence[str] = TOTAL_VARIABLES) -> DataFrame:
+    """Sum daily values, by default P and ET0, over each fine cell's window (both bounds excluded).
 
     ``daily_latest`` holds one row per coarse cell, variable and day with the
     latest delivered ``raw`` value.  By default nodata is masked after
@@ -50,14 +59,14 @@ def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataF
     known = windows.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()) \
         .select(*WINDOW_KEY, "start_date", "end_date")
     located = coarse_cell(known, grid_pairs)
-    variables = F.explode(F.array(*[F.lit(v) for v in TOTAL_VARIABLES])).alias("variable")
+    each_variable = F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable")
     has_cell = F.col("x1").isNotNull() & (F.col("end_date") > F.date_add("start_date", 1))
 
     # Marker rows: the running sum just before `date`; the window's total is
     # the running sum at end_date minus the one at start_date + 1.
     markers = (located.where(has_cell)
                .select(*WINDOW_KEY, "start_date", "end_date", F.col("l1_grid_id").alias("g"),
-                       F.col("x1").alias("cx"), F.col("y1").alias("cy"), variables)
+                       F.col("x1").alias("cx"), F.col("y1").alias("cy"), each_variable)
                .select("*", F.explode(F.array(
                            F.struct(F.date_add("start_date", 1).alias("day"), F.lit(-1).alias("sign")),
                            F.struct(F.col("end_date").alias("day"), F.lit(1).alias("sign")))).alias("m"))
@@ -69,7 +78,7 @@ def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataF
     valid = raw.isNotNull() & ~F.isnan(raw)
     if mask_before_sum:
         valid = valid & (raw >= 0)
-    days = daily_latest.where(F.col("variable").isin(*TOTAL_VARIABLES)).select(
+    days = daily_latest.where(F.col("variable").isin(*variables)).select(
         F.col("grid_id").alias("g"), "variable", F.col("x").alias("cx"), F.col("y").alias("cy"), "day",
         F.lit(1).alias("kind"),
         F.when(valid, raw).otherwise(F.lit(0.0)).alias("s"),
@@ -98,7 +107,7 @@ def season_totals(windows: DataFrame, daily_latest: DataFrame, grid_pairs: DataF
         "n_days")
 
     empty = (located.where(~has_cell)
-             .select(*WINDOW_KEY, variables, F.lit(None).cast("double").alias("total_mm"),
+             .select(*WINDOW_KEY, each_variable, F.lit(None).cast("double").alias("total_mm"),
                      F.lit(0).alias("n_days")))
     return totals.unionByName(empty)
 

@@ -150,6 +150,12 @@ def clean_daily_rasters(raw: DataFrame, grids: DataFrame) -> tuple[DataFrame, Da
     return clean, quarantine
 
 
+def clean_daily_et(raw: DataFrame, grids: DataFrame) -> DataFrame:
+    """Observed daily ET as rows of variable ET, validated and deduplicated like the daily rasters."""
+    good, _ = _split(raw.withColumn("variable", F.lit("ET")), grids, ("ET",))
+    return latest_daily_rows(good).select(*DAILY_KEY, "raw", daily_mm(F.col("raw")).alias("mm"), "loaded_at")
+
+
 def clean_phenology(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop repeated rows and parse codes into year, season and edge."""
     parsed = raw.withColumn("_ok", F.col("code").rlike(PHENOLOGY_CODE))

@@ -64,6 +64,10 @@ STATEMENTS = {
     "season_anomalies": "season_anomalies",
     "monthly_water_balance": "monthly_water_balance",
     "field_benchmark": "field_benchmark",
+    "fill_daily_gaps": "fill_daily_gaps",
+    "et_cross_check": "et_cross_check",
+    "rainfall_adjusted_trend": "rainfall_adjusted_trend",
+    "trend_hotspots": "trend_hotspots",
 }
 
 SLOW = {"upsert_season_rasters", "upsert_daily_rasters", "refresh_seasonal_cube", "stream_productivity_report"}
