@@ -99,3 +99,10 @@ def test_a_report_sums_only_the_blocks_of_its_area(spark, small, without_broadca
     key = ["grid_id", "x", "y", "year", "season"]
     expected = {tuple(r) for r in whole.season_cube_only().join(cells, ["grid_id", "x", "y"], "left_semi").select(*key, "agbp", "wp").collect()}
     assert {tuple(r) for r in area.season_cube_only().join(cells, ["grid_id", "x", "y"], "left_semi").select(*key, "agbp", "wp").collect()} == expected
+
+
+def test_land_cover_of_all_cells_is_not_broadcast(spark, small):
+    lines = plan_of(jobs.productivity_by_land_cover(spark, small)).split("\n")
+    sent = [line for n, line in enumerate(lines) if "BroadcastExchange" in line
+            and any(re.search("FileScan.*land_cover", other) for other in below(lines, n))]
+    assert any("FileScan" in line and "land_cover" in line for line in lines) and sent == []
