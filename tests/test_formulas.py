@@ -15,8 +15,10 @@ from cropwater.functions.calendar import dekad_to_date
 from cropwater.functions.geo import adaptive_factor
 from cropwater.functions.stats import t_test_p_value
 from cropwater.operators.cube import yearly_cube
+from cropwater.operators.grid import grid_pairs
 from cropwater.operators.landcover import landcover_mask
 from cropwater.operators.report import report_measures
+from cropwater.operators.seasons import season_totals
 from cropwater.operators.trend import pixel_trend, series_regression, trend_histogram
 from cropwater.operators.zonal import zonal_series
 
@@ -226,3 +228,17 @@ def test_named_reducers_match_numpy(spark):
         assert (r["v_min"], r["v_max"], r["v_count"]) == (pytest.approx(vs.min()), pytest.approx(vs.max()), len(vs))
         for name, q in [("median", 50), ("p95", 95), ("p10", 10)]:
             assert r[f"v_{name}"] == pytest.approx(float(np.percentile(vs, q)), rel=1e-12)
+
+
+def test_season_totals_take_the_latest_delivery_of_each_day(spark):
+    """Days, corrections and windows are made up; one window starts and ends within ten days."""
+    grids = spark.createDataFrame([("L2-A", "L2", 5, 1, 0.2), ("L1-A", "L1", 1, 1, 1.0)], "grid_id string, level string, n_cols int, n_rows int, dx double")
+    grids = grids.selectExpr("*", "0D AS lon0", "1D AS lat0", "-dx AS dy")
+    windows = spark.sql("""SELECT 'L2-A' AS grid_id, x, 0 AS y, 2010 AS year, 1 AS season, DATE(s) AS start_date, DATE(e) AS end_date
+        FROM VALUES (0, '2010-01-03', '2010-01-07'), (1, '2010-01-01', '2010-02-20'), (2, '2010-01-05', '2010-01-06'), (9, '2010-01-01', '2010-02-20') t(x, s, e)""")
+    daily = spark.sql("""SELECT 'L1-A' AS grid_id, 'P' AS variable, 0 AS x, 0 AS y, DATE_ADD(DATE'2010-01-01', CAST(id AS INT)) AS day,
+        CAST(id AS DOUBLE) AS raw, TIMESTAMP'2010-03-01 00:00:00' AS loaded_at FROM RANGE(0, 60)""")
+    corrected = daily.where("day = '2010-01-05'").selectExpr("* EXCEPT (raw, loaded_at)", "1000D AS raw", "TIMESTAMP'2010-04-01 00:00:00' AS loaded_at")
+    totals = season_totals(windows, daily.unionByName(corrected).unionByName(daily), grid_pairs(grids), variables=["P"])
+    found = {r["x"]: (r["total_mm"], r["n_days"]) for r in totals.collect()}
+    assert found == {0: (pytest.approx(100.8), 3), 1: (pytest.approx((sum(range(1, 50)) - 4 + 1000) / 10), 49), 2: (None, 0), 9: (None, 0)}
