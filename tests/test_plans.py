@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cropwater import jobs
 from cropwater.inputs import Inputs
+from cropwater.sources.store import latest_by_key
 
 CELL_TABLES = ("season_rasters", "daily_rasters", "phenology")
 
@@ -106,3 +107,10 @@ def test_land_cover_of_all_cells_is_not_broadcast(spark, small):
     sent = [line for n, line in enumerate(lines) if "BroadcastExchange" in line
             and any(re.search("FileScan.*land_cover", other) for other in below(lines, n))]
     assert any("FileScan" in line and "land_cover" in line for line in lines) and sent == []
+
+
+def test_merges_pick_the_latest_row_without_sorting(spark):
+    rows = spark.createDataFrame([(1, 2.0, 1), (1, 3.0, 2)], "k int, v double, loaded_at int")
+    latest = latest_by_key(rows, ["k"])
+    assert "SortAggregate" not in plan_of(latest) and "ObjectHashAggregate" not in plan_of(latest)
+    assert [tuple(r) for r in latest.collect()] == [(1, 3.0, 2)]
