@@ -24,5 +24,9 @@ def test_series_are_deduplicated_and_sorted_in_one_shuffle(spark):
     assert _shuffles(daily_series(latest_daily_mm(deal_out(_deliveries(spark), 1, SERIES)))) == 1
 
 
+def test_ranges_of_deliveries_are_deduplicated_in_one_shuffle(spark):
+    assert _shuffles(latest_daily_mm(deal_out(_deliveries(spark), 1, ["grid_id", "y"], ordered=True))) == 1
+
+
 def test_large_tables_get_more_tasks(spark):
     assert deal_out(_deliveries(spark), 50 * TASK_ROWS, ["x"]).rdd.getNumPartitions() == 51
