@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropwater.functions.calendar import utc_date, utc_year
+from cropwater.functions.spread import deal_out
 from cropwater.operators.grid import join_grids
 
 # Marks a dekad index without data.
@@ -34,31 +35,33 @@ def _coverage(df: DataFrame, source: str, variable: Column, key: list[str], noda
               grids: DataFrame, image_keys: DataFrame, image_on: list[str]) -> DataFrame:
     """Counts per (grid, variable) for one raster table.
 
-    Exact copies are collapsed first (map-side), so a key repeated many times
-    never reaches one task more than once per map partition.
+    Rows are dealt out once, by rows of cells: exact copies and earlier deliveries
+    of a key are then found where they are.  Counts are summed by image before
+    they meet the catalog, so no cell takes part in that join.
     """
     cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    copies = (deal_out(df, df.count(), [k for k in key if k != "x"])
+              .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")))
     if "loaded_at" in cols:
         later = F.max("loaded_at").over(Window.partitionBy(*key))
         copies = copies.withColumn("superseded", (F.col("loaded_at") < later).cast("int"))
     else:
         copies = copies.withColumn("superseded", F.lit(0))
     g = grids.select("grid_id", "n_rows", "n_cols", F.col("n_rows").alias("height"), F.lit(1).alias("_g"))
-    flagged = (join_grids(copies.withColumn("variable_", variable), g)
-               .join(image_keys.withColumn("_img", F.lit(1)), image_on, "left"))
     outside = (F.col("_g").isNull() | (F.col("x") < 0) | (F.col("y") < 0) | (F.col("x") >= F.col("n_cols"))
                | (F.col("y") >= F.col("height")))
     n = F.col("copies")
-    return (flagged.groupBy("grid_id", F.col("variable_").alias("variable"))
-            .agg(F.sum(n).alias("rows"), F.sum(n - 1).alias("repeated"),
-                 F.sum("superseded").alias("superseded"),
-                 F.sum(F.when(nodata, n).otherwise(0)).alias("nodata"),
-                 F.sum(F.when(outside, n).otherwise(0)).alias("outside"),
-                 F.sum(F.when(F.col("_img").isNull(), n).otherwise(0)).alias("no_image"))
-            .select(F.lit(source).alias("source"), "grid_id", "variable",
-                    *[F.col(c).cast("long").alias(c) for c in
-                      ["rows", "repeated", "superseded", "nodata", "outside", "no_image"]]))
+    images = (join_grids(copies.withColumn("variable", variable), g)
+              .groupBy(*dict.fromkeys(["grid_id", "variable", *image_on]))
+              .agg(F.sum(n).alias("rows"), F.sum(n - 1).alias("repeated"),
+                   F.sum("superseded").alias("superseded"),
+                   F.sum(F.when(nodata, n).otherwise(0)).alias("nodata"),
+                   F.sum(F.when(outside, n).otherwise(0)).alias("outside")))
+    flagged = images.join(image_keys.withColumn("_img", F.lit(1)), image_on, "left") \
+        .withColumn("no_image", F.when(F.col("_img").isNull(), F.col("rows")).otherwise(0))
+    counts = ["rows", "repeated", "superseded", "nodata", "outside", "no_image"]
+    return (flagged.groupBy("grid_id", "variable").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+            .select(F.lit(source).alias("source"), "grid_id", "variable", *counts))
 
 
 def _bad_double(v: Column) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import re
 
+from cropwater import jobs
 from cropwater.functions.spread import TASK_ROWS, deal_out
 from cropwater.operators.gaps import SERIES, daily_series
 from cropwater.sources.ingest import latest_daily_mm
@@ -15,6 +17,12 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
 
 
+def _shuffle_keys(df) -> list[set[str]]:
+    """The columns that each hash shuffle deals rows out by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+
+
 def _deliveries(spark):
     at = datetime.datetime(2010, 6, 1)
     return spark.createDataFrame([("G", "P", 0, 0, datetime.date(2010, 5, 1), 20.0, at)], DELIVERIES)
@@ -30,3 +38,7 @@ def test_ranges_of_deliveries_are_deduplicated_in_one_shuffle(spark):
 
 def test_large_tables_get_more_tasks(spark):
     assert deal_out(_deliveries(spark), 50 * TASK_ROWS, ["x"]).rdd.getNumPartitions() == 51
+
+
+def test_coverage_deals_out_whole_rows_of_cells(spark, small):
+    assert not [keys for keys in _shuffle_keys(jobs.raster_coverage_check(spark, small)) if "x" in keys]
