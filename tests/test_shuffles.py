@@ -42,3 +42,7 @@ def test_large_tables_get_more_tasks(spark):
 
 def test_coverage_deals_out_whole_rows_of_cells(spark, small):
     assert not [keys for keys in _shuffle_keys(jobs.raster_coverage_check(spark, small)) if "x" in keys]
+
+
+def test_seasons_are_dealt_out_before_they_are_deduplicated(spark, small):
+    assert {"grid_id", "y", "year", "season"} in _shuffle_keys(jobs.derive_et(spark, small))
