@@ -46,3 +46,9 @@ def test_coverage_deals_out_whole_rows_of_cells(spark, small):
 
 def test_seasons_are_dealt_out_before_they_are_deduplicated(spark, small):
     assert {"grid_id", "y", "year", "season"} in _shuffle_keys(jobs.derive_et(spark, small))
+
+
+def test_season_totals_shuffle_daily_rows_once(spark, small):
+    keys = _shuffle_keys(jobs.season_totals(spark, small))
+    assert {"g", "cy", "stretch"} in keys
+    assert not [k for k in keys if "pack" in k or "cx" in k]
