@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cropwater import jobs
 from cropwater.inputs import Inputs
+from cropwater.plans.upsert import upsert_daily_batches
 from cropwater.sources.store import VersionedTable, merge_latest, read_store
 from cropwater.streaming.ingest import stream_season_ingest
 
@@ -45,6 +47,27 @@ def test_upserts_resume_and_take_late_rows(spark, small, tmp_path, monkeypatch):
     assert _rows(jobs.upsert_season_rasters(spark, folder)) == expected and len(years) == merges
 
 
+def test_late_days_leave_their_months_unwritten(spark, tmp_path, monkeypatch):
+    """A correction a year later replaces a stored day without a new version of its whole month."""
+    grids = spark.createDataFrame([("G", 4, 4)], "grid_id string, n_cols int, n_rows int")
+    day, loads = datetime.date(2010, 5, 3), [datetime.datetime(*month, 9) for month in ((2010, 5), (2011, 6), (2011, 7))]
+    raw = spark.createDataFrame(
+        [("G", "P", 0, 0, day, 20.0, loads[0]), ("G", "P", 1, 0, day, 30.0, loads[0]), ("G", "P", 0, 0, day, 50.0, loads[1]),
+         ("G", "P", 0, 0, day, 70.0, loads[2]), ("G", "P", 9, 9, day, 10.0, loads[2])],
+        "grid_id string, variable string, x int, y int, day date, value double, loaded_at timestamp")
+    written, commit = [], VersionedTable.commit
+
+    def noted(self, rows, batch, delivered, parts):
+        written.append((batch, parts))
+        commit(self, rows, batch, delivered, parts)
+
+    monkeypatch.setattr(VersionedTable, "commit", noted)
+    expected = [("G", "P", 0, 0, day, 70.0, 7.0, loads[2]), ("G", "P", 1, 0, day, 30.0, 3.0, loads[0])]
+    for _ in range(2):
+        assert _rows(upsert_daily_batches(spark, raw, grids, str(tmp_path))) == expected
+    assert written == [("2010-05", ["2010-05"]), ("2011-06", ["late-2010"]), ("2011-07", ["late-2010"])]
+
+
 def test_stream_restart_gives_the_same_table(spark, small):
     inp = Inputs(spark, small)
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
