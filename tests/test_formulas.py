@@ -242,3 +242,19 @@ def test_season_totals_take_the_latest_delivery_of_each_day(spark):
     totals = season_totals(windows, daily.unionByName(corrected).unionByName(daily), grid_pairs(grids), variables=["P"])
     found = {r["x"]: (r["total_mm"], r["n_days"]) for r in totals.collect()}
     assert found == {0: (pytest.approx(100.8), 3), 1: (pytest.approx((sum(range(1, 50)) - 4 + 1000) / 10), 49), 2: (None, 0), 9: (None, 0)}
+
+
+def test_season_totals_before_a_moment_come_from_the_same_pass(spark):
+    """Days and deliveries are made up: one day is corrected and one arrives after the moment."""
+    grids = spark.createDataFrame([("L2-A", "L2", 1, 1, 1.0), ("L1-A", "L1", 1, 1, 1.0)], "grid_id string, level string, n_cols int, n_rows int, dx double")
+    pairs = grid_pairs(grids.selectExpr("*", "0D AS lon0", "1D AS lat0", "-dx AS dy"))
+    windows = spark.sql("""SELECT 'L2-A' AS grid_id, 0 AS x, 0 AS y, year, 1 AS season, DATE(s) AS start_date, DATE(e) AS end_date
+        FROM VALUES (2010, '2010-01-01', '2010-02-01'), (2011, '2010-02-01', '2010-03-01'), (2012, '2010-03-01', '2010-04-01') t(year, s, e)""")
+    daily = spark.sql("""SELECT 'L1-A' AS grid_id, 'P' AS variable, 0 AS x, 0 AS y, DATE(d) AS day, raw, TIMESTAMP(l) AS loaded_at
+        FROM VALUES ('2010-01-05', 10D, '2010-01-06'), ('2010-01-06', 20D, '2010-01-07'), ('2010-01-05', 70D, '2010-06-01'),
+                    ('2010-02-05', 30D, '2010-06-01'), ('2010-03-05', 40D, '2010-03-06') t(d, raw, l)""")
+    cut = F.lit("2010-05-01").cast("timestamp")
+    both = {r["year"]: r for r in season_totals(windows, daily, pairs, variables=["P"], cut=cut).collect()}
+    alone = {r["year"]: r for r in season_totals(windows, daily.where(F.col("loaded_at") < cut), pairs, variables=["P"]).collect()}
+    assert {year: (r["old_total_mm"], r["old_n_days"]) for year, r in both.items()} == {y: (r["total_mm"], r["n_days"]) for y, r in alone.items()}
+    assert {year: (r["total_mm"], r["old_total_mm"]) for year, r in both.items()} == {2010: (9.0, 3.0), 2011: (3.0, None), 2012: (4.0, 4.0)}

@@ -6,8 +6,11 @@ import datetime
 import re
 
 from cropwater import jobs
+from cropwater.functions.calendar import utc_timestamp
 from cropwater.functions.spread import TASK_ROWS, deal_out
+from cropwater.inputs import Inputs
 from cropwater.operators.gaps import SERIES, daily_series
+from cropwater.operators.seasons import season_totals
 from cropwater.sources.ingest import latest_daily_mm
 
 DELIVERIES = "grid_id string, variable string, x int, y int, day date, value double, loaded_at timestamp"
@@ -52,3 +55,9 @@ def test_season_totals_shuffle_daily_rows_once(spark, small):
     keys = _shuffle_keys(jobs.season_totals(spark, small))
     assert {"g", "cy", "stretch"} in keys
     assert not [k for k in keys if "pack" in k or "cx" in k]
+
+
+def test_two_states_of_season_totals_share_one_shuffle(spark, small):
+    inp = Inputs(spark, small)
+    count = lambda cut: _shuffles(season_totals(inp.windows, inp.daily_delivered, inp.pairs, cut=cut))
+    assert count(utc_timestamp("2016-01-01T00:00:00Z")) == count(None)
