@@ -114,3 +114,8 @@ def test_merges_pick_the_latest_row_without_sorting(spark):
     latest = latest_by_key(rows, ["k"])
     assert "SortAggregate" not in plan_of(latest) and "ObjectHashAggregate" not in plan_of(latest)
     assert [tuple(r) for r in latest.collect()] == [(1, 3.0, 2)]
+
+
+def test_season_totals_test_each_delivery_and_code_once(spark, small):
+    plan = jobs.season_totals(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "explode" in plan and "size(" not in plan and "regexp_extract" not in plan
