@@ -6,6 +6,7 @@ import datetime
 import re
 
 from cropwater import jobs
+from cropwater.functions import spread
 from cropwater.functions.calendar import utc_timestamp
 from cropwater.functions.spread import TASK_ROWS, deal_out
 from cropwater.inputs import Inputs
@@ -61,3 +62,11 @@ def test_two_states_of_season_totals_share_one_shuffle(spark, small):
     inp = Inputs(spark, small)
     count = lambda cut: _shuffles(season_totals(inp.windows, inp.daily_delivered, inp.pairs, cut=cut))
     assert count(utc_timestamp("2016-01-01T00:00:00Z")) == count(None)
+
+
+def test_tasks_of_season_totals_follow_from_the_number_of_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 1000)
+    tables = Inputs(spark, small).tables
+    rows = tables.daily_rasters.count() + tables.phenology.count()
+    plan = jobs.season_totals(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(g#\d+, cy#\d+, stretch#\d+L?, (\d+)\)", plan)) == {str(rows // 1000 + 1)}
